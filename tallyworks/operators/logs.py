@@ -16,17 +16,23 @@ from tallyworks.functions.measures import error_count, hour_of_day, mean, ratio,
 PERCENTILE_ACCURACY = 10_000
 
 
-def hourly_stats_unordered(logs: DataFrame) -> DataFrame:
+def hourly_stats_unordered(logs: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per hour of day: request_count, error_count, avg_response_time, success_count and
-    error_rate = error_count / request_count (null if there are no requests)."""
+    error_rate = error_count / request_count (null if there are no requests).
+
+    ``with_rows`` adds ``rows``, the count of all rows of the hour, for totals.
+    """
+    measures = [
+        F.count("log_id").alias("request_count"),
+        error_count().alias("error_count"),
+        mean("response_time_seconds").alias("avg_response_time"),
+        success_count().alias("success_count"),
+    ]
+    if with_rows:
+        measures.append(F.count(F.lit(1)).alias("rows"))
     return (
         logs.groupBy(hour_of_day("timestamp").alias("hour"))
-        .agg(
-            F.count("log_id").alias("request_count"),
-            error_count().alias("error_count"),
-            mean("response_time_seconds").alias("avg_response_time"),
-            success_count().alias("success_count"),
-        )
+        .agg(*measures)
         .withColumn("error_rate", ratio("error_count", "request_count"))
     )
 
@@ -164,3 +170,9 @@ FROM access_logs
 GROUP BY 1, 2
 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
+
+DISTINCT_LOGS_SQL = """
+SELECT DISTINCT log_id, timestamp, endpoint, method, status_code, response_time_seconds,
+       user_agent, ip_address
+FROM access_logs
+"""
