@@ -183,7 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv: list[str] | None = None) -> int:
+def run_cli(spark: SparkSession, argv: list[str]) -> JobResult:
+    """Run the job a command line asks for on ``spark``, printing totals, a 10-row
+    preview and the summary statistics of the main result."""
     args = _parser().parse_args(argv)
     out = args.output or f"results/{args.kind}_output"
     tables = None
@@ -196,13 +198,20 @@ def main(argv: list[str] | None = None) -> int:
         tables = JdbcResultTables(args.jdbc_url, props)
     elif args.tables:
         tables = ParquetResultTables(args.tables)
-    spark = SparkSession.builder.appName(f"tallyworks-{args.kind}").getOrCreate()
+    job = run_job(spark, args.kind, args.input, out, tables)
+    print(f"totals: {job.totals}")
+    print(f"outputs: {job.outputs}")
+    preview(job.result, 10).show(truncate=False)
+    describe_result(job.result).show()
+    return job
+
+
+def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    kind = _parser().parse_args(argv).kind
+    spark = SparkSession.builder.appName(f"tallyworks-{kind}").getOrCreate()
     try:
-        job = run_job(spark, args.kind, args.input, out, tables)
-        print(f"totals: {job.totals}")
-        print(f"outputs: {job.outputs}")
-        preview(job.result, 10).show(truncate=False)
-        describe_result(job.result).show()
+        run_cli(spark, argv)
     finally:
         spark.stop()
     return 0
