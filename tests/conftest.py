@@ -80,5 +80,21 @@ def sql_rows(con, sql: str) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _coarse(row: tuple) -> str:
+    return repr(tuple(float(f"{v:.6g}") if isinstance(v, float) else v for v in row))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=2e-8, abs_tol=1e-12)
+    return x == y
+
+
 def same_rows(a: list[tuple], b: list[tuple]) -> bool:
-    return sorted(map(repr, a)) == sorted(map(repr, b))
+    """Equal as multisets, floats within a relative 2e-8 (values are rounded to 9 digits, and sums may add in another order)."""
+    if len(a) != len(b):
+        return False
+    return all(
+        len(x) == len(y) and all(_close(u, v) for u, v in zip(x, y))
+        for x, y in zip(sorted(a, key=_coarse), sorted(b, key=_coarse))
+    )
