@@ -108,13 +108,12 @@ def process_dataset(
         folder = f"results/{spec.folder}"
         write_csv(report, f"{out.rstrip('/')}/{folder}")
         keyed = key_present(spec.table)
-        rejected = report.filter(~keyed)
-        rejected_rows = rejected.count()
+        counts = report.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~keyed).alias("rejected")).first()
+        row_count, rejected_rows = counts["rows"], counts["rejected"]
         if rejected_rows:
-            write_csv(rejected, f"{out.rstrip('/')}/rejects/{spec.table}")
+            write_csv(report.filter(~keyed), f"{out.rstrip('/')}/rejects/{spec.table}")
         tables.replace_rows(report.filter(keyed), spec.table)
         sample = [r.asDict() for r in report.limit(SAMPLE_ROWS).collect()]
-        row_count = report.count()
     finally:
         report.unpersist()
     return {
