@@ -46,9 +46,13 @@ def success_count(status: str | Column = "status_code") -> Column:
 
 
 def valid_rating(rating: str | Column = "rating", low: float = RATING_LOW, high: float = RATING_HIGH) -> Column:
-    """Rating present, not NaN and within ``low..high`` inclusive; never null."""
+    """Rating present, not NaN and within ``low..high`` inclusive.
+
+    Never null (a null rating fails ``isNotNull`` and ``isnan(null)`` is false), and kept
+    free of wrappers so the bounds are pushed into the Parquet scan.
+    """
     r = col(rating)
-    return F.coalesce(r.isNotNull() & ~F.isnan(r) & r.between(low, high), F.lit(False))
+    return r.isNotNull() & ~F.isnan(r) & r.between(low, high)
 
 
 def mean(c: str | Column) -> Column:
