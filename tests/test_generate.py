@@ -1,0 +1,57 @@
+"""Generated datasets: row counts, domains, per-product attributes, clicks within page
+views, and the same rows whatever the partitioning."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
+
+from tallyworks.schemas import DATASETS, bind_by_name
+from tallyworks.sources import generate as G
+
+AS_OF = datetime(2024, 6, 1, 12, 0, 0)
+
+
+def test_movies_domains(spark):
+    m = G.generate_movies(spark, 500)
+    s = m.agg(
+        F.count("*"), F.countDistinct("id"), F.min("year"), F.max("year"), F.min("rating"), F.max("rating"),
+        F.min("votes"), F.max("votes"),
+    ).first()
+    assert tuple(s) == (500, 500, s[2], s[3], s[4], s[5], s[6], s[7])
+    assert 1980 <= s[2] and s[3] <= 2023 and 6.0 <= s[4] and s[5] <= 9.9
+    assert 10_000 <= s[6] and s[7] <= 3_000_000
+    assert {r.genre for r in m.select("genre").distinct().collect()} <= set(G.GENRES)
+    bound = bind_by_name(m, DATASETS["movies"]).schema
+    assert [(f.name, f.dataType) for f in bound] == [(f.name, f.dataType) for f in DATASETS["movies"]]
+
+
+def test_transactions_product_attributes_and_totals(spark):
+    t = G.generate_transactions(spark, AS_OF, 5_000)
+    per_product = t.groupBy("product_id").agg(F.countDistinct("category").alias("c"), F.countDistinct("product_name").alias("p"))
+    assert per_product.filter("c > 1 OR p > 1").count() == 0
+    assert t.filter(F.abs(F.col("total_amount") - F.round(F.col("price") * F.col("quantity"), 2)) > 1e-9).count() == 0
+    s = t.agg(F.min("price"), F.max("price"), F.min("timestamp"), F.max("timestamp")).first()
+    assert 10.0 <= s[0] and s[1] <= 1000.0
+    assert AS_OF - timedelta(days=90) <= s[2] and s[3] <= AS_OF
+
+
+def test_sessions_clicks_within_views(spark):
+    s = G.generate_sessions(spark, AS_OF, 5_000)
+    assert s.filter("clicks > page_views OR clicks < 0 OR page_views < 1").count() == 0
+    assert {r.device_type for r in s.select("device_type").distinct().collect()} <= set(G.DEVICES)
+
+
+def test_logs_domains(spark):
+    logs = G.generate_logs(spark, AS_OF, 5_000)
+    assert {r.status_code for r in logs.select("status_code").distinct().collect()} <= set(G.STATUSES)
+    s = logs.agg(F.min("response_time_seconds"), F.max("response_time_seconds"), F.min("timestamp")).first()
+    assert 0.1 <= s[0] and s[1] <= 2.0 and s[2] >= AS_OF - timedelta(days=7)
+    assert logs.filter(~F.col("ip_address").rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")).count() == 0
+
+
+def test_same_rows_whatever_the_partitioning(spark):
+    one = G.generate_logs(spark, AS_OF, 2_000).coalesce(1)
+    many = G.generate_logs(spark, AS_OF, 2_000).repartition(7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
