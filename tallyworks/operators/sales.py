@@ -71,16 +71,15 @@ def sales_total(transactions: DataFrame) -> DataFrame:
 def category_share(transactions: DataFrame) -> DataFrame:
     """Each category's sales and its percentage of all sales, to one decimal.
 
-    The overall sum is an uncorrelated scalar subquery: Spark computes it with one
-    distributed aggregation and feeds the single value into the projection, so no window
-    over all rows and no join is needed.
+    The overall sum is the sum over the category rows, taken as an uncorrelated scalar
+    subquery over the same aggregation. Spark reuses that aggregation's shuffle for the
+    subquery, so the purchases are scanned once, and no window over all rows or join is
+    needed.
     """
-    overall = sales_total(transactions).scalar()
-    share = F.try_divide(F.lit(100.0) * F.col("total_sales"), overall)
-    share = F.when(overall != 0, F.round(share, 1))
-    return category_sales(transactions).select(
-        "category", "total_sales", share.alias("share_pct")
-    )
+    report = category_sales(transactions)
+    overall = F.nullif(report.agg(F.sum("total_sales")).scalar(), F.lit(0.0))
+    share = F.round(F.try_divide(F.lit(100.0) * F.col("total_sales"), overall), 1)
+    return report.select("category", "total_sales", share.alias("share_pct"))
 
 
 # Reference SQL (DuckDB) for the reports above, over a view named shop_transactions.
@@ -120,7 +119,7 @@ CATEGORY_SHARE_SQL = """
 WITH c AS (
   SELECT category, SUM(total_amount) AS total_sales
   FROM shop_transactions GROUP BY category
-), t AS (SELECT SUM(total_amount) AS overall FROM shop_transactions)
+), t AS (SELECT SUM(total_sales) AS overall FROM c)
 SELECT category, total_sales,
        CASE WHEN overall <> 0 THEN
          CAST(ROUND(CAST(100.0 * total_sales / overall AS DECIMAL(38, 12)), 1) AS DOUBLE)
