@@ -117,6 +117,35 @@ def approx_response_percentiles(logs: DataFrame, accuracy: int = PERCENTILE_ACCU
     )
 
 
+# Status classes counted per hour, in column order.
+STATUS_CLASSES = ["2xx", "3xx", "4xx", "5xx", "other"]
+
+
+def status_classes_by_hour(logs: DataFrame) -> DataFrame:
+    """Per hour of day: requests in each status class (2xx, 3xx, 4xx, 5xx, and 'other' for
+    a missing or unusual status), as one column per class.
+
+    ``pivot`` with the classes listed up front plans one aggregation with a map-side step
+    and no pass to discover the classes.
+    """
+    status = F.col("status_code")
+    klass = (
+        F.when(status.between(200, 299), "2xx")
+        .when(status.between(300, 399), "3xx")
+        .when(status.between(400, 499), "4xx")
+        .when(status.between(500, 599), "5xx")
+        .otherwise("other")
+    )
+    return (
+        logs.withColumn("status_class", klass)
+        .groupBy(hour_of_day("timestamp").alias("hour"))
+        .pivot("status_class", STATUS_CLASSES)
+        .agg(F.count(F.lit(1)))
+        .na.fill(0, STATUS_CLASSES)
+        .orderBy(F.asc_nulls_first("hour"))
+    )
+
+
 # Reference SQL (DuckDB) over a view named access_logs.
 HOURLY_STATS_SQL = """
 SELECT CAST(hour(timestamp) AS INTEGER) AS hour,
@@ -176,3 +205,13 @@ SELECT DISTINCT log_id, timestamp, endpoint, method, status_code, response_time_
        user_agent, ip_address
 FROM access_logs
 """
+
+STATUS_CLASSES_BY_HOUR_SQL = """
+SELECT CAST(hour(timestamp) AS INTEGER) AS hour,
+       COUNT(*) FILTER (WHERE status_code BETWEEN 200 AND 299) AS "2xx",
+       COUNT(*) FILTER (WHERE status_code BETWEEN 300 AND 399) AS "3xx",
+       COUNT(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS "4xx",
+       COUNT(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS "5xx",
+       COUNT(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 599) AS other
+FROM access_logs GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""

@@ -82,6 +82,41 @@ def category_share(transactions: DataFrame) -> DataFrame:
     return report.select("category", "total_sales", share.alias("share_pct"))
 
 
+def daily_sales(transactions: DataFrame) -> DataFrame:
+    """Per calendar day of the purchase time (as written): total_sales and
+    transaction_count, by day. A trend line beside the category shares."""
+    return (
+        transactions.groupBy(F.to_date("timestamp").alias("day"))
+        .agg(
+            F.sum("total_amount").cast("double").alias("total_sales"),
+            F.count("transaction_id").alias("transaction_count"),
+        )
+        .orderBy(F.asc_nulls_first("day"))
+    )
+
+
+def product_name_variants(transactions: DataFrame) -> DataFrame:
+    """Products recorded under more than one (name, category) spelling, with each
+    spelling's row count: a data-quality report for reports that group by name.
+
+    One aggregation folds rows to spellings; a second counts spellings per product and is
+    joined back on product_id. Both sides are one row per spelling or product, so a hot
+    product cannot skew the join.
+    """
+    spellings = transactions.groupBy(*PRODUCT_KEYS).agg(F.count(F.lit(1)).alias("row_count"))
+    per_product = spellings.groupBy("product_id").agg(F.count(F.lit(1)).alias("spelling_count"))
+    return (
+        spellings.join(per_product.filter(F.col("spelling_count") > 1), "product_id")
+        .select(*PRODUCT_KEYS, "row_count", "spelling_count")
+        .orderBy(
+            F.asc_nulls_first("product_id"),
+            F.desc("row_count"),
+            F.asc_nulls_first("product_name"),
+            F.asc_nulls_first("category"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the reports above, over a view named shop_transactions.
 PRODUCT_SALES_SQL = """
 SELECT product_id, product_name, category,
@@ -127,3 +162,20 @@ SELECT category, total_sales,
 FROM c, t
 ORDER BY total_sales DESC NULLS LAST, category NULLS FIRST
 """
+
+DAILY_SALES_SQL = """
+SELECT CAST(timestamp AS DATE) AS day, SUM(total_amount) AS total_sales,
+       COUNT(transaction_id) AS transaction_count
+FROM shop_transactions GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+PRODUCT_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT product_id, product_name, category, COUNT(*) AS row_count
+  FROM shop_transactions GROUP BY product_id, product_name, category
+), p AS (SELECT product_id, COUNT(*) AS spelling_count FROM s GROUP BY product_id)
+SELECT s.product_id, product_name, category, row_count, spelling_count
+FROM s JOIN p ON s.product_id = p.product_id
+WHERE spelling_count > 1
+ORDER BY s.product_id, row_count DESC, product_name NULLS FIRST, category NULLS FIRST
+"""

@@ -165,6 +165,14 @@ def category_pie_series(spark: SparkSession, root: str) -> DataFrame:
     return G.pie_series(report, order, "category", "total_sales", 10)
 
 
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return S.daily_sales(transactions(spark, root))
+
+
+def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return S.product_name_variants(transactions(spark, root))
+
+
 def conform_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     return K.conform_sales_rows(S.product_summary(transactions(spark, root)))
 
@@ -234,6 +242,10 @@ def approx_response_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return L.approx_response_percentiles(logs(spark, root))
 
 
+def status_classes_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return L.status_classes_by_hour(logs(spark, root))
+
+
 def request_line_series(spark: SparkSession, root: str) -> DataFrame:
     """Request counts of the first 20 hours of the hourly report, for a line chart."""
     hourly = L.hourly_stats_unordered(logs(spark, root))

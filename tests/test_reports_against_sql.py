@@ -37,6 +37,9 @@ CASES = {
     "category_sales": (Q.category_sales, S.CATEGORY_SALES_SQL, True),
     "sales_total": (Q.sales_total, S.SALES_TOTAL_SQL, False),
     "category_share": (Q.category_share, S.CATEGORY_SHARE_SQL, True),
+    "daily_sales": (Q.daily_sales, S.DAILY_SALES_SQL, True),
+    "product_name_variants": (Q.product_name_variants, S.PRODUCT_NAME_VARIANTS_SQL, True),
+    "status_classes_by_hour": (Q.status_classes_by_hour, L.STATUS_CLASSES_BY_HOUR_SQL, True),
     "sales_bar_series": (Q.sales_bar_series, G.SALES_BAR_SERIES_SQL, True),
     "category_pie_series": (Q.category_pie_series, G.CATEGORY_PIE_SERIES_SQL, True),
     "describe_transactions": (Q.describe_transactions, T.DESCRIBE_TRANSACTIONS_SQL, False),
