@@ -26,7 +26,7 @@ from tallyworks.sinks.result_tables import ParquetResultTables
 from tallyworks.sources import store as ST
 from tallyworks.sources.tables import read_dataset, read_table, table_path
 from tallyworks.streaming import reports as R
-from tallyworks.workspace import work_dir
+from tallyworks.workspace import checkpoint_root, work_dir
 
 # --- inputs -------------------------------------------------------------------------
 
@@ -311,6 +311,7 @@ def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_dataset_file(spark: SparkSession, root: str) -> DataFrame:
     """Which store each CSV name is read from; local-only files are promoted."""
+    checkpoint_root(spark)
     store = _store(spark, root, "resolve_dataset_file")
     files = store.files()
     resolved = ST.resolve_dataset_files(files).checkpoint(eager=True)
@@ -325,6 +326,7 @@ def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, root: str, store: ST.DatasetStore) -> DataFrame:
+    checkpoint_root(spark)
     outcomes = ST.upload_outcomes(uploads(spark, root), store.files()).checkpoint(eager=True)
     stored = outcomes.filter(F.col("outcome") == "stored").select(
         F.lit(ST.PRIMARY_STORE).alias("store"),

@@ -112,17 +112,34 @@ def product_sales_stream(spark: SparkSession, transactions: DataFrame, out: str,
     return _grouped(spark, transactions, S.product_sales_unordered, list(S.PRODUCT_KEYS), out, checkpoint)
 
 
-def log_stream_dedup(spark: SparkSession, logs: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def log_stream_dedup(
+    spark: SparkSession,
+    logs: DataFrame,
+    out: str,
+    checkpoint: str,
+    within: str | None = None,
+) -> DataFrame:
     """Each distinct log row once: copies repeating every column (nulls equal) are dropped,
     rows sharing a log_id but differing elsewhere are all kept.
 
     Rows are written through the file sink; the deduplication state lives in the
-    checkpoint, so a restart never re-emits a row already written. Without a watermark the
-    state keeps every distinct row seen, which is what exact deduplication of late copies
-    needs; a RocksDB state store keeps it on disk.
+    checkpoint, so a restart never re-emits a row already written. By default the state
+    keeps every distinct row seen, which exact deduplication of arbitrarily late copies
+    needs (a RocksDB state store keeps it on disk). With ``within`` (for example
+    "1 day"), state is dropped once the event-time watermark passes that delay, bounding it
+    on very large streams: copies re-sent later than that are written again.
     """
+    if within:
+        deduped = (
+            logs.withColumn("_event_time", event_time("timestamp"))
+            .withWatermark("_event_time", within)
+            .dropDuplicatesWithinWatermark([c for c in logs.columns])
+            .drop("_event_time")
+        )
+    else:
+        deduped = logs.dropDuplicates()
     (
-        logs.dropDuplicates()
+        deduped
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", out)

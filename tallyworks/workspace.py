@@ -16,7 +16,8 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
+    """The session's shared checkpoint folder, also made the context's checkpoint
+    directory so ``DataFrame.checkpoint`` can use it.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When
     neither is set and Spark runs in local mode, a new temporary folder is made and set as
@@ -24,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_DIR_KEY} must name a shared folder on a cluster")

@@ -101,7 +101,9 @@ def test_windows_close_and_late_rows_are_dropped(spark):
         df.coalesce(1).write.parquet(os.path.join(work, name))
         land([os.path.join(work, name, f) for f in os.listdir(os.path.join(work, name)) if f.endswith(".parquet")], source)
 
-    row = lambda i, ts, status: (i, ts, "/a", "GET", status, 0.1, "ua", "10.0.0.1")
+    def row(i, ts, status):
+        return (i, ts, "/a", "GET", status, 0.1, "ua", "10.0.0.1")
+
     batch("b1", [row(1, t(10, 1), 500), row(2, t(10, 2), 200), row(3, t(10, 7), 404)])
     R.windowed_error_stream(spark, R.file_stream(spark, source, LOGS), out, cp, lateness="1 hour")
     batch("b2", [row(4, t(12, 0), 500)])
@@ -113,3 +115,15 @@ def test_windows_close_and_late_rows_are_dropped(spark):
         (t(10, 0), t(10, 5), 2, 1),
         (t(10, 5), t(10, 10), 1, 1),
     ]
+
+
+def test_dedup_within_a_delay_bounds_state_and_keeps_distinct_rows(spark, odd):
+    logs = Q.logs(spark, odd)
+    work = tempfile.mkdtemp(prefix="dedup-within-")
+    source = os.path.join(work, "source")
+    os.makedirs(source)
+    land(split_into_files(logs, 2), source)
+    got = R.log_stream_dedup(
+        spark, R.file_stream(spark, source, LOGS), os.path.join(work, "rows"), os.path.join(work, "cp"), within="7 days"
+    )
+    assert same_rows(rows_of(got), rows_of(logs.distinct()))
