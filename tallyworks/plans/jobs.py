@@ -37,6 +37,7 @@ from tallyworks.schemas import KIND_ALIASES
 from tallyworks.sinks.files import write_csv
 from tallyworks.sinks.result_tables import JdbcResultTables, ParquetResultTables
 from tallyworks.sources.tables import read_input
+from tallyworks.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -155,19 +156,18 @@ JOBS = {
 
 def run_job(spark: SparkSession, kind: str, input_path: str, out: str, tables=None) -> JobResult:
     """Read ``input_path`` as dataset ``kind`` (a command-line alias such as 'movie' or a
-    registry name) and run that kind's job."""
+    registry name) and run that kind's job.
+
+    A CSV input is parsed once and staged as Parquet under the checkpoint folder, so the
+    job's reports scan typed columns rather than re-reading text.
+    """
     kind = KIND_ALIASES.get(kind, kind)
     if kind not in JOBS:
         raise ValueError(f"unknown dataset kind: {kind!r}")
     data = read_input(spark, input_path, kind)
-    csv_input = input_path.lower().rstrip("/").endswith(".csv")
-    if csv_input:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return JOBS[kind](data, out, tables)
-    finally:
-        if csv_input:
-            data.unpersist()
+    if input_path.lower().rstrip("/").endswith(".csv"):
+        data = stage(spark, data, f"input-{kind}")
+    return JOBS[kind](data, out, tables)
 
 
 def _parser() -> argparse.ArgumentParser:

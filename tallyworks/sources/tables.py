@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.schemas import DATASETS, TABLE_NAMES, bind_by_name
+from tallyworks.sources.csv_text import typed_value
 
 
 def table_path(root: str, table: str) -> str:
@@ -26,15 +29,13 @@ def read_dataset(spark: SparkSession, root: str, kind: str) -> DataFrame:
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A dataset from a file or folder given on the command line.
 
-    ``.csv`` paths are read with a header, every field as text, then bound to the
-    registry's types by column name (a value that does not convert becomes null). Other
-    paths are read as Parquet and bound the same way.
+    ``.csv`` paths are read with :func:`read_csv_typed` (bound by header name, a value
+    that is not valid for its type becomes null). Other paths are read as Parquet and bound
+    to the registry's columns by name.
     """
     if path.lower().rstrip("/").endswith(".csv"):
-        raw = read_csv_text(spark, path)
-    else:
-        raw = spark.read.parquet(path)
-    return bind_by_name(raw, DATASETS[kind])
+        return read_csv_typed(spark, path, DATASETS[kind])
+    return bind_by_name(spark.read.parquet(path), DATASETS[kind])
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -57,15 +58,22 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A CSV file with a declared schema, matched to the header by name.
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A CSV file read with a declared schema, columns bound by header name.
 
-    Bad or missing fields become null and the row is kept; extra fields are dropped.
+    Header names match the schema ignoring case and surrounding spaces, in any order;
+    schema columns missing from the header are null and extra columns are dropped. Every
+    field is read as text and converted by the rules of :func:`typed_value` (a value that
+    is not valid for its type becomes null and the row is kept); no inference pass runs.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    text = read_csv_text(spark, path)
+    by_name = {c.strip().lower(): c for c in text.columns}
+    cols = []
+    for f in schema.fields:
+        src = by_name.get(f.name.lower())
+        if src is None:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        else:
+            value = F.nullif(F.col(f"`{src}`"), F.lit(""))
+            cols.append(typed_value(value, f.dataType).cast(f.dataType).alias(f.name))
+    return text.select(*cols)

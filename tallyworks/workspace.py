@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -39,3 +39,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/tallyworks/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage of a costly input (parsed CSV text): later reports scan the written
+    table with column pruning instead of re-parsing, and lost executors recompute nothing
+    before it.
+    """
+    path = f"{work_dir(spark, purpose)}/staged"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
