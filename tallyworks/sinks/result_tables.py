@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.conform import assert_conforms, conform_to_table
 from tallyworks.operators.tables import check_limit, check_table_name
+from tallyworks.sinks.files import check_replaceable
 
 
 class ParquetResultTables:
@@ -32,11 +33,13 @@ class ParquetResultTables:
         return f"{self.root}/{check_table_name(table)}"
 
     def replace_table(self, df: DataFrame, table: str) -> None:
+        check_replaceable(self.location(table))
         df.write.mode("overwrite").parquet(self.location(table))
 
     def replace_rows(self, df: DataFrame, table: str) -> None:
         rows = conform_to_table(df, table)
         assert_conforms(df, table)
+        check_replaceable(self.location(table))
         rows.write.mode("overwrite").parquet(self.location(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:

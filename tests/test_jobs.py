@@ -130,3 +130,16 @@ def test_conform_sales_total_range(spark):
     ok = spark.createDataFrame([(1, "p", "c", 9999999999.994, 1, 2.675)], df.schema)
     r = K.conform_sales_rows(ok).first()
     assert float(r.total_sales) == 9999999999.99 and float(r.avg_price) == 2.68
+
+
+def test_replacing_refuses_a_folder_with_other_files(spark):
+    folder = fresh()
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("kept\n")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(3), folder)
+    assert open(os.path.join(folder, "notes.txt")).read() == "kept\n"
+    target = os.path.join(folder, "report")
+    write_csv(spark.range(3), target)
+    write_csv(spark.range(5), target)
+    assert read_csv_text(spark, target).count() == 5
