@@ -53,13 +53,18 @@ def browse_table(
     table: str,
     n: int = 100,
     order_by: Sequence[str] | None = None,
+    source=None,
 ) -> DataFrame:
-    """The first ``n`` rows of a registered table in the given order, columns unchanged.
+    """The first ``n`` rows of a table in the given order, columns unchanged.
 
-    The name must be letters, digits and underscores and ``n`` an integer. Without
-    ``order_by`` every column is used, ascending with nulls first, so the page is stable.
+    The table is a session table or view, or, with ``source`` (result tables such as
+    ``ParquetResultTables`` or ``JdbcResultTables``), a published result table. The name
+    must be letters, digits and underscores and ``n`` an integer. Without ``order_by``
+    every column is used, ascending with nulls first, so the page is stable. Chart pages
+    use ``n=50``.
     """
-    df = spark.table(check_table_name(table))
+    table = check_table_name(table)
+    df = source.read(spark, table) if source is not None else spark.table(table)
     n = check_limit(n)
     order = list(order_by) if order_by else df.columns
     return df.orderBy(*[F.asc_nulls_first(c) for c in order]).limit(n)

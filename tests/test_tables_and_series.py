@@ -75,3 +75,12 @@ def test_typed_csv_binds_by_header_name_and_keeps_bad_rows(spark):
     assert rows[1].status_code == 200 and rows[1].endpoint == "/a"
     assert rows[2].status_code is None and rows[2].response_time_seconds == 1.5
     assert rows[3].status_code == 404 and rows[3].response_time_seconds is None
+
+
+def test_browse_a_published_result_table(spark):
+    from tallyworks.sinks.result_tables import ParquetResultTables
+
+    tables = ParquetResultTables(tempfile.mkdtemp(prefix="tables-"))
+    tables.replace_table(spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string"), "log_analysis_agg")
+    got = [tuple(r) for r in T.browse_table(spark, "log_analysis_agg", 2, order_by=["k"], source=tables).collect()]
+    assert got == [(1, "a"), (2, "b")]
