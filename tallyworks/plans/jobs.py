@@ -209,7 +209,7 @@ def run_cli(spark: SparkSession, argv: list[str]) -> JobResult:
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     kind = _parser().parse_args(argv).kind
-    spark = SparkSession.builder.appName(f"tallyworks-{kind}").getOrCreate()
+    spark = SparkSession.builder.appName(f"tallyworks-{kind}").config("spark.ui.enabled", "false").getOrCreate()
     try:
         run_cli(spark, argv)
     finally:

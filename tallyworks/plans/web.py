@@ -83,9 +83,11 @@ def process_dataset(
     out: str,
     tables,
     operation: str = "aggregate",
+    stores: set[str] | None = None,
 ) -> dict:
     """Run the report that ``name`` selects and publish it; see the module docstring.
 
+    ``stores`` (the stores holding ``name``) saves a listing when the caller knows them.
     Any other name or operation, or a name in neither store, raises.
     """
     if operation != "aggregate":
@@ -94,7 +96,8 @@ def process_dataset(
         raise ValueError(f"no report for dataset {name!r}")
     spec = REPORTS[name]
     named = store.files().filter(F.col("file_name") == name)
-    stores = {r["store"] for r in named.select("store").distinct().collect()}
+    if stores is None:
+        stores = {r["store"] for r in named.select("store").distinct().collect()}
     if not stores:
         raise FileNotFoundError(f"{name} is in neither store")
     source = PRIMARY_STORE if PRIMARY_STORE in stores else sorted(stores)[0]
@@ -131,16 +134,12 @@ def process_dataset(
 def process_all(spark: SparkSession, store: DatasetStore, out: str, tables) -> DataFrame:
     """Process every dataset name that has a report and is present in a store; one
     summary row per name."""
-    present = {
-        r["file_name"]
-        for r in store.files()
-        .filter(F.col("file_name").isin(list(REPORTS)))
-        .select("file_name")
-        .distinct()
-        .collect()
-    }
+    present: dict[str, set[str]] = {}
+    listing = store.files().filter(F.col("file_name").isin(list(REPORTS))).select("file_name", "store").distinct()
+    for r in listing.collect():
+        present.setdefault(r["file_name"], set()).add(r["store"])
     rows = []
     for name in sorted(present):
-        result = process_dataset(spark, store, name, out, tables)
+        result = process_dataset(spark, store, name, out, tables, stores=present[name])
         rows.append(tuple(result[f.name] for f in SUMMARY_SCHEMA.fields))
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)

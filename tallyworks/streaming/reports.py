@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,9 +54,19 @@ def file_stream(
     return reader.load(folder)
 
 
-def run_grouped_stream(aggregated: DataFrame, out: str, checkpoint: str, query_name: str | None = None) -> None:
-    """Run an aggregating stream over everything available now, writing each
-    micro-batch's changed groups to ``out/batch_id=<n>``; returns when caught up."""
+def start_grouped_stream(
+    aggregated: DataFrame,
+    out: str,
+    checkpoint: str,
+    every: str | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start an aggregating stream that writes each micro-batch's changed groups to
+    ``out/batch_id=<n>``.
+
+    With ``every`` (for example "1 minute") the query keeps running and picks up new files
+    on that schedule; without it, it processes everything available now and stops.
+    """
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
@@ -64,11 +75,16 @@ def run_grouped_stream(aggregated: DataFrame, out: str, checkpoint: str, query_n
         aggregated.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
     )
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if query_name:
         writer = writer.queryName(query_name)
-    writer.start().awaitTermination()
+    return writer.start()
+
+
+def run_grouped_stream(aggregated: DataFrame, out: str, checkpoint: str, query_name: str | None = None) -> None:
+    """Run an aggregating stream over everything available now; returns when caught up."""
+    start_grouped_stream(aggregated, out, checkpoint, query_name=query_name).awaitTermination()
 
 
 def latest_groups(spark: SparkSession, out: str, keys: Sequence[str], schema: StructType) -> DataFrame:
@@ -199,3 +215,50 @@ def windowed_error_stream(
         .awaitTermination()
     )
     return spark.read.schema(windows.schema).parquet(out)
+
+
+# Aggregating streams by name: the report that builds them and the keys of their groups.
+GROUPED = {
+    "hourly_stats": (L.hourly_stats_unordered, ["hour"], "logs"),
+    "endpoint_stats": (L.endpoint_stats_unordered, ["endpoint", "method"], "logs"),
+    "product_sales": (S.product_sales_unordered, list(S.PRODUCT_KEYS), "transactions"),
+}
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one aggregating stream over a landing folder of Parquet files::
+
+        python -m tallyworks.streaming.reports <hourly_stats|endpoint_stats|product_sales>
+            <source folder> <output folder> <checkpoint folder> [--every "1 minute"]
+
+    Without ``--every`` it catches up and stops; with it, it runs until stopped. The
+    current report is the newest row of every group in the output folder
+    (:func:`latest_groups`).
+    """
+    import argparse
+
+    from tallyworks.schemas import DATASETS
+
+    p = argparse.ArgumentParser(prog="tallyworks.streaming.reports")
+    p.add_argument("report", choices=sorted(GROUPED))
+    p.add_argument("source")
+    p.add_argument("out")
+    p.add_argument("checkpoint")
+    p.add_argument("--every")
+    p.add_argument("--max-files-per-trigger", type=int)
+    args = p.parse_args(argv)
+    build, _, kind = GROUPED[args.report]
+    spark = (
+        SparkSession.builder.appName(f"tallyworks-{args.report}-stream")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
+    stream = file_stream(spark, args.source, DATASETS[kind], max_files_per_trigger=args.max_files_per_trigger)
+    start_grouped_stream(build(stream), args.out, args.checkpoint, every=args.every, query_name=args.report).awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    import sys
+
+    sys.exit(main())
