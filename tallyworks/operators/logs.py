@@ -146,7 +146,7 @@ def status_classes_by_hour(logs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over a view named access_logs.
+# Equivalent SQL (DuckDB) over a view named access_logs.
 HOURLY_STATS_SQL = """
 SELECT CAST(hour(timestamp) AS INTEGER) AS hour,
        COUNT(log_id) AS request_count,

@@ -110,7 +110,7 @@ def genre_ratings(movies: DataFrame) -> DataFrame:
 
 
 def genre_avg_rating(movies: DataFrame) -> DataFrame:
-    """Average rating per genre over all movies, unordered: the introductory example."""
+    """Average rating per genre over all movies, unordered: the simplest per-genre view."""
     return movies.groupBy("genre").agg(mean("rating").alias("avg_rating"))
 
 
@@ -123,7 +123,7 @@ def movie_totals(movies: DataFrame) -> DataFrame:
     )
 
 
-# The notebook's ranking query, with its threshold and size as parameters.
+# The ranking query over the movies view, with its threshold and size as parameters.
 TOP_TITLES_QUERY = """
 SELECT title, genre, AVG(CAST(rating AS DOUBLE)) AS avg_rating, COUNT(*) AS rating_count
 FROM movies_metadata
@@ -149,7 +149,7 @@ def top_titles(spark: SparkSession, movies: DataFrame, min_count: int = 100, n:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over a view named movies.
+# Equivalent SQL (DuckDB) for the reports above, over a view named movies.
 _VALID = "rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 0 AND 10"
 
 DIRECTOR_STATS_SQL = f"""

@@ -117,7 +117,7 @@ def product_name_variants(transactions: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reports above, over a view named shop_transactions.
+# Equivalent SQL (DuckDB) for the reports above, over a view named shop_transactions.
 PRODUCT_SALES_SQL = """
 SELECT product_id, product_name, category,
        SUM(total_amount) AS total_sales,

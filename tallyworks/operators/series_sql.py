@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the chart series built in :mod:`tallyworks.operators.series`."""
+"""Equivalent SQL (DuckDB) for the chart series built in :mod:`tallyworks.operators.series`."""
 
 SALES_BAR_SERIES_SQL = """
 WITH p AS (

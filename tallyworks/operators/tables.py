@@ -135,7 +135,7 @@ def run_sql(
     return spark.sql(query, args=dict(args) if args else None)
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB).
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'movies' AS table_name, COUNT(*) AS row_count FROM movies
 UNION ALL SELECT 'shop_transactions', COUNT(*) FROM shop_transactions

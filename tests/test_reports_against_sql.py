@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL run by DuckDB over the same tables.
+"""Each report equals its equivalent SQL run by DuckDB over the same tables.
 
 Reports with an order are compared row by row (order included); unordered reports as
 multisets. Run over the sf0.01 tables and over the odd tables (nulls, repeats, dirty keys).
@@ -18,7 +18,7 @@ from tallyworks.operators import tables as T
 from tallyworks.plans import over_tables as Q
 from tallyworks.sources import store as ST
 
-# (plan, reference SQL, whether the order is part of the result)
+# (plan, equivalent SQL, whether the order is part of the result)
 CASES = {
     "director_stats": (Q.director_stats, M.DIRECTOR_STATS_SQL, True),
     "genre_stats": (Q.genre_stats, M.GENRE_STATS_SQL, True),

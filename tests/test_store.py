@@ -16,7 +16,7 @@ from tallyworks.schemas import DATASET_FILES, UPLOADS
 from tallyworks.sources import store as ST
 
 
-def reference_outcomes(uploads, files) -> dict[int, str]:
+def walk_outcomes(uploads, files) -> dict[int, str]:
     stored = {f.file_name for f in files if f.store == "hdfs"}
     out = {}
     for u in sorted(uploads, key=lambda u: (u.uploaded_at, u.upload_id)):
@@ -62,11 +62,11 @@ def test_outcomes_follow_upload_order(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ingest_and_inventory_match_reference(spark, folder):
+def test_ingest_and_inventory_match_a_walk(spark, folder):
     root = tables_dir(folder)
     files = spark.read.parquet(f"{root}/dataset_files.parquet").collect()
     uploads = spark.read.parquet(f"{root}/uploads.parquet").collect()
-    want = reference_outcomes(uploads, files)
+    want = walk_outcomes(uploads, files)
     got = {r.upload_id: r.outcome for r in Q.ingest_upload(spark, root).collect()}
     assert got == want
 
