@@ -10,6 +10,7 @@ the store used, where the report went, a 10-row sample and the report's row coun
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -90,21 +91,28 @@ def process_dataset(
     ``stores`` (the stores holding ``name``) saves a listing when the caller knows them.
     Any other name or operation, or a name in neither store, raises.
     """
+    spec, source = _resolve(store, name, operation, stores)
+    if source != PRIMARY_STORE:
+        store.add(promotions(store.files().filter(F.col("file_name") == name)))
+    return _publish(store, name, spec, source, out, tables)
+
+
+def _resolve(store: DatasetStore, name: str, operation: str, stores: set[str] | None) -> tuple[WebReport, str]:
     if operation != "aggregate":
         raise ValueError(f"unsupported operation: {operation!r}")
     if name not in REPORTS:
         raise ValueError(f"no report for dataset {name!r}")
-    spec = REPORTS[name]
-    named = store.files().filter(F.col("file_name") == name)
     if stores is None:
+        named = store.files().filter(F.col("file_name") == name)
         stores = {r["store"] for r in named.select("store").distinct().collect()}
     if not stores:
         raise FileNotFoundError(f"{name} is in neither store")
-    source = PRIMARY_STORE if PRIMARY_STORE in stores else sorted(stores)[0]
-    chosen = named.filter(F.col("store") == source)
-    if source != PRIMARY_STORE:
-        store.add(promotions(named))
+    return REPORTS[name], (PRIMARY_STORE if PRIMARY_STORE in stores else sorted(stores)[0])
 
+
+def _publish(store: DatasetStore, name: str, spec: WebReport, source: str, out: str, tables) -> dict:
+    """Parse the chosen copy, build the report, write its folder and table, and summarise."""
+    chosen = store.files().filter((F.col("file_name") == name) & (F.col("store") == source))
     rows = parse_csv_column(chosen, DATASETS[spec.kind])
     report = spec.build(rows.drop("store", "file_name", "line_number")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -131,15 +139,28 @@ def process_dataset(
     }
 
 
-def process_all(spark: SparkSession, store: DatasetStore, out: str, tables) -> DataFrame:
+def process_all(spark: SparkSession, store: DatasetStore, out: str, tables, parallelism: int = 4) -> DataFrame:
     """Process every dataset name that has a report and is present in a store; one
-    summary row per name."""
+    summary row per name.
+
+    One listing finds the names and their stores, and every fallback-only file is promoted
+    in one landing write. The requests then run concurrently (up to ``parallelism`` at a
+    time): Spark schedules their jobs side by side, and each writes only its own folder and
+    table.
+    """
     present: dict[str, set[str]] = {}
     listing = store.files().filter(F.col("file_name").isin(list(REPORTS))).select("file_name", "store").distinct()
     for r in listing.collect():
         present.setdefault(r["file_name"], set()).add(r["store"])
-    rows = []
-    for name in sorted(present):
-        result = process_dataset(spark, store, name, out, tables, stores=present[name])
-        rows.append(tuple(result[f.name] for f in SUMMARY_SCHEMA.fields))
+    plans = {name: _resolve(store, name, "aggregate", stores) for name, stores in present.items()}
+    to_promote = [name for name, (_, source) in plans.items() if source != PRIMARY_STORE]
+    if to_promote:
+        store.add(promotions(store.files().filter(F.col("file_name").isin(to_promote))))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {
+            name: pool.submit(_publish, store, name, spec, source, out, tables)
+            for name, (spec, source) in sorted(plans.items())
+        }
+        results = [futures[name].result() for name in sorted(futures)]
+    rows = [tuple(result[f.name] for f in SUMMARY_SCHEMA.fields) for result in results]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
