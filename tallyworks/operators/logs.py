@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.measures import error_count, hour_of_day, mean, ratio, success_count
+from tallyworks.operators.together import aggregate_together, report_of
 
 # Accuracy of the percentile sketch: rank error at most n / accuracy per group.
 PERCENTILE_ACCURACY = 10_000
@@ -37,6 +38,47 @@ def hourly_stats_unordered(logs: DataFrame, with_rows: bool = False) -> DataFram
     )
 
 
+# The hourly and endpoint reports of the log job, computed together.
+JOB_GROUPINGS = {"hourly_stats": ["hour"], "endpoint_stats": ["endpoint", "method"]}
+
+
+def job_aggregate(logs: DataFrame) -> DataFrame:
+    """The hourly (with a count of all rows) and per-endpoint aggregates in one
+    aggregation."""
+    return aggregate_together(
+        logs.withColumn("hour", hour_of_day("timestamp")),
+        JOB_GROUPINGS,
+        [
+            F.count("log_id").alias("request_count"),
+            error_count().alias("error_count"),
+            mean("response_time_seconds").alias("avg_response_time"),
+            success_count().alias("success_count"),
+            F.count(F.lit(1)).alias("rows"),
+        ],
+    )
+
+
+def job_reports(combined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(unordered hourly report with ``rows``, unordered endpoint report) from
+    :func:`job_aggregate`'s result."""
+    hourly = report_of(
+        combined,
+        JOB_GROUPINGS,
+        "hourly_stats",
+        ["request_count", "error_count", "avg_response_time", "success_count", "rows"],
+    ).withColumn("error_rate", ratio("error_count", "request_count"))
+    endpoint = report_of(
+        combined, JOB_GROUPINGS, "endpoint_stats", ["request_count", "avg_response_time", "error_count"]
+    )
+    return hourly, endpoint
+
+
+def order_endpoint_report(report: DataFrame) -> DataFrame:
+    return report.orderBy(
+        F.desc_nulls_last("request_count"), F.asc_nulls_first("endpoint"), F.asc_nulls_first("method")
+    )
+
+
 def hourly_stats(logs: DataFrame) -> DataFrame:
     """The hourly report of the batch job, ordered by hour (a null hour first)."""
     return hourly_stats_unordered(logs).orderBy(F.asc_nulls_first("hour"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.measures import RATING_HIGH, RATING_LOW, mean, valid_rating
+from tallyworks.operators.together import aggregate_together, report_of
 
 MOVIE_COLUMNS = ("id", "title", "genre", "year", "rating", "votes", "director")
 
@@ -47,41 +48,78 @@ def movie_export(movies: DataFrame) -> DataFrame:
     )
 
 
+def order_director_report(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("director"))
+
+
+def order_genre_report(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("genre"))
+
+
+def order_year_report(report: DataFrame) -> DataFrame:
+    return report.orderBy(F.asc_nulls_first("year"))
+
+
 def director_stats(valid: DataFrame) -> DataFrame:
     """Per director over valid movies: avg_rating, movie_count, total_votes; best first."""
-    return (
-        valid.groupBy("director")
-        .agg(
+    return order_director_report(
+        valid.groupBy("director").agg(
             mean("rating").alias("avg_rating"),
             F.count("id").alias("movie_count"),
             F.sum("votes").cast("long").alias("total_votes"),
         )
-        .orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("director"))
     )
 
 
 def genre_stats(valid: DataFrame) -> DataFrame:
     """Per genre over valid movies: avg_rating, movie_count, avg_votes; best first."""
-    return (
-        valid.groupBy("genre")
-        .agg(
+    return order_genre_report(
+        valid.groupBy("genre").agg(
             mean("rating").alias("avg_rating"),
             F.count("id").alias("movie_count"),
             mean("votes").alias("avg_votes"),
         )
-        .orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("genre"))
     )
 
 
 def year_stats(valid: DataFrame) -> DataFrame:
     """Per release year over valid movies: avg_rating and movie_count, by year."""
-    return (
-        valid.groupBy("year")
-        .agg(mean("rating").alias("avg_rating"), F.count("id").alias("movie_count"))
-        .orderBy(F.asc_nulls_first("year"))
+    return order_year_report(
+        valid.groupBy("year").agg(mean("rating").alias("avg_rating"), F.count("id").alias("movie_count"))
     )
 
 
+# The three side reports of the movie job, computed together from one pass.
+SIDE_GROUPINGS = {"director_stats": ["director"], "genre_stats": ["genre"], "year_stats": ["year"]}
+
+
+def side_aggregate(valid: DataFrame) -> DataFrame:
+    """The director, genre and year aggregates of valid movies in one aggregation."""
+    return aggregate_together(
+        valid,
+        SIDE_GROUPINGS,
+        [
+            mean("rating").alias("avg_rating"),
+            F.count("id").alias("movie_count"),
+            F.sum("votes").cast("long").alias("total_votes"),
+            mean("votes").alias("avg_votes"),
+        ],
+    )
+
+
+def side_reports(combined: DataFrame) -> dict[str, DataFrame]:
+    """director_stats, genre_stats and year_stats from :func:`side_aggregate`'s result."""
+    return {
+        "director_stats": order_director_report(
+            report_of(combined, SIDE_GROUPINGS, "director_stats", ["avg_rating", "movie_count", "total_votes"])
+        ),
+        "genre_stats": order_genre_report(
+            report_of(combined, SIDE_GROUPINGS, "genre_stats", ["avg_rating", "movie_count", "avg_votes"])
+        ),
+        "year_stats": order_year_report(report_of(combined, SIDE_GROUPINGS, "year_stats", ["avg_rating", "movie_count"])),
+    }
+
+
 def movie_ratings(movies: DataFrame) -> DataFrame:
     """Per (id, title) over all movies: avg_rating (NaN if any rating is NaN) and
     rating_count (non-null ratings, NaN included). NaN ranks first, null last."""

@@ -5,9 +5,10 @@ header (replacing them), reports totals, loads a result table, and returns the m
 (with a 10-row preview and the printed summary of :func:`describe_result` left to the
 caller). Any write error propagates: a job never reports success after a failed write.
 
-Totals cost no extra pass over the input: movie counts are collected with an
+Reports keyed differently are computed together from one pass (grouping sets) and cached
+while written. Totals cost no extra pass over the input: movie counts are collected with an
 :class:`~pyspark.sql.Observation` while the cleaned rows are written, and the other totals
-are read from the cached (small) report.
+are read from the cached (small) reports.
 
 Usage::
 
@@ -60,7 +61,11 @@ def _observed(obs: Observation) -> dict[str, object]:
 def movie_report_job(movies: DataFrame, out: str, tables=None) -> JobResult:
     """Clean ratings, write raw/ (the valid rows), director_stats/, genre_stats/ and
     year_stats/, report total and valid movie counts, and load the unfiltered export into
-    movies_metadata. Returns the valid movies, rows unchanged."""
+    movies_metadata. Returns the valid movies, rows unchanged.
+
+    The three side reports come from one aggregation (grouping sets), cached while they
+    are written, so the input is scanned once for all three.
+    """
     obs = Observation("movie_totals")
     counted = movies.observe(
         obs,
@@ -70,9 +75,12 @@ def movie_report_job(movies: DataFrame, out: str, tables=None) -> JobResult:
     outputs = {k: f"{out}/{k}" for k in ("raw", "director_stats", "genre_stats", "year_stats")}
     write_csv(M.valid_movies(counted), outputs["raw"])
     valid = M.valid_movies(movies)
-    write_csv(M.director_stats(valid), outputs["director_stats"])
-    write_csv(M.genre_stats(valid), outputs["genre_stats"])
-    write_csv(M.year_stats(valid), outputs["year_stats"])
+    combined = M.side_aggregate(valid).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, report in M.side_reports(combined).items():
+            write_csv(report, outputs[name])
+    finally:
+        combined.unpersist()
     totals = _observed(obs)
     log.info("movies: %s", totals)
     if tables is not None:
@@ -102,18 +110,23 @@ def sales_report_job(transactions: DataFrame, out: str, tables=None) -> JobResul
 
 def session_report_job(sessions: DataFrame, out: str, tables=None, top_n: int = TOP_USERS) -> JobResult:
     """Write user_stats/ and device_stats/, report the distinct-user total, and load the
-    top ``top_n`` users into user_behavior_agg. Returns the per-user report."""
+    top ``top_n`` users into user_behavior_agg. Returns the per-user report.
+
+    Both reports come from one aggregation (grouping sets), cached while they are
+    written; the total is the number of user rows.
+    """
     outputs = {k: f"{out}/{k}" for k in ("user_stats", "device_stats")}
-    unordered = U.user_stats_unordered(sessions).persist(StorageLevel.MEMORY_AND_DISK)
+    combined = U.job_aggregate(sessions).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_csv(U.order_user_report(unordered), outputs["user_stats"])
-        write_csv(U.device_stats(sessions), outputs["device_stats"])
-        totals = {"total_users": unordered.count()}
+        users, devices = U.job_reports(combined)
+        write_csv(U.order_user_report(users), outputs["user_stats"])
+        write_csv(devices, outputs["device_stats"])
+        totals = {"total_users": users.count()}
         log.info("sessions: %s", totals)
         if tables is not None:
-            tables.replace_table(U.order_user_report(unordered).limit(top_n), "user_behavior_agg")
+            tables.replace_table(U.order_user_report(users).limit(top_n), "user_behavior_agg")
     finally:
-        unordered.unpersist()
+        combined.unpersist()
     return JobResult(U.user_stats(sessions), outputs, totals)
 
 
@@ -121,15 +134,16 @@ def log_report_job(logs: DataFrame, out: str, tables=None) -> JobResult:
     """Write hourly_stats/ and endpoint_stats/, report total requests and the unweighted
     mean hourly error rate, and load the hourly rows into log_analysis_agg.
 
-    The hourly report (at most 25 rows) is cached with a count of all rows per hour, so
-    the totals come from it without another scan of the logs.
+    Both reports come from one aggregation (grouping sets), cached while they are written;
+    the hourly rows carry a count of all rows, so the totals need no further scan.
     """
     outputs = {k: f"{out}/{k}" for k in ("hourly_stats", "endpoint_stats")}
-    hourly = L.hourly_stats_unordered(logs, with_rows=True).persist(StorageLevel.MEMORY_AND_DISK)
+    combined = L.job_aggregate(logs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        hourly, endpoint = L.job_reports(combined)
         report = hourly.drop("rows").orderBy(F.asc_nulls_first("hour"))
         write_csv(report, outputs["hourly_stats"])
-        write_csv(L.endpoint_stats(logs), outputs["endpoint_stats"])
+        write_csv(L.order_endpoint_report(endpoint), outputs["endpoint_stats"])
         totals = (
             hourly.agg(
                 F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_requests"),
@@ -142,7 +156,7 @@ def log_report_job(logs: DataFrame, out: str, tables=None) -> JobResult:
         if tables is not None:
             tables.replace_table(report, "log_analysis_agg")
     finally:
-        hourly.unpersist()
+        combined.unpersist()
     return JobResult(L.hourly_stats(logs), outputs, totals)
 
 
