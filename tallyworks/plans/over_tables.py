@@ -32,26 +32,32 @@ from tallyworks.workspace import checkpoint_root, work_dir
 
 
 def movies(spark: SparkSession, root: str) -> DataFrame:
+    """The movies table bound to the movie columns and types."""
     return read_dataset(spark, root, "movies")
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The shop purchase table bound to the purchase columns and types."""
     return read_dataset(spark, root, "transactions")
 
 
 def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The user session table bound to the session columns and types."""
     return read_dataset(spark, root, "sessions")
 
 
 def logs(spark: SparkSession, root: str) -> DataFrame:
+    """The API log table bound to the declared log columns and types."""
     return read_dataset(spark, root, "logs")
 
 
 def dataset_files(spark: SparkSession, root: str) -> DataFrame:
+    """The dataset store: one row per stored file with its whole text."""
     return read_table(spark, root, "dataset_files")
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:
+    """The upload queue."""
     return read_table(spark, root, "uploads")
 
 
@@ -64,50 +70,62 @@ def _store(spark: SparkSession, root: str, purpose: str) -> ST.DatasetStore:
 
 
 def director_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per director over validly rated movies: mean rating, film count, total votes."""
     return M.director_stats(M.valid_movies(movies(spark, root)))
 
 
 def genre_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre over validly rated movies: mean rating, film count, mean votes."""
     return M.genre_stats(M.valid_movies(movies(spark, root)))
 
 
 def year_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per release year over validly rated movies: mean rating and film count."""
     return M.year_stats(M.valid_movies(movies(spark, root)))
 
 
 def movie_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per film over all movies: mean rating and rating count, best first."""
     return M.movie_ratings(movies(spark, root))
 
 
 def genre_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre over all movies: mean rating and rating count, best first."""
     return M.genre_ratings(movies(spark, root))
 
 
 def genre_avg_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre over all movies: mean rating, unordered."""
     return M.genre_avg_rating(movies(spark, root))
 
 
 def movie_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All movie rows and those with a valid rating, in one row."""
     return M.movie_totals(movies(spark, root))
 
 
 def top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best-rated films over all movies."""
     return M.top_rated_movies(movies(spark, root))
 
 
 def top_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The SQL ranking of (title, genre) groups with at least 100 rows, top 10."""
     return M.top_titles(spark, movies(spark, root))
 
 
 def movie_export(spark: SparkSession, root: str) -> DataFrame:
+    """All movies in the shape of the movies_metadata table."""
     return M.movie_export(movies(spark, root))
 
 
 def movie_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Movies the rating check rejects, with the reason."""
     return M.movie_rejects(movies(spark, root))
 
 
 def conform_movie_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The movie export conformed to the movies_metadata table's types and limits."""
     return K.conform_movie_rows(M.movie_export(movies(spark, root)))
 
 
@@ -124,6 +142,7 @@ def preview_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The movie batch job; writes its folders and table, returns the cleaned movies."""
     out = work_dir(spark, "movie_report_job")
     return jobs.movie_report_job(movies(spark, root), f"{out}/results", ParquetResultTables(f"{out}/tables")).result
 
@@ -137,18 +156,22 @@ def product_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per product spelling: sales, purchase count, mean price; unordered."""
     return S.product_summary(transactions(spark, root))
 
 
 def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per category: sales and purchase count, largest first."""
     return S.category_sales(transactions(spark, root))
 
 
 def sales_total(spark: SparkSession, root: str) -> DataFrame:
+    """The overall sales amount, in one row."""
     return S.sales_total(transactions(spark, root))
 
 
 def category_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's sales and percentage share of all sales."""
     return S.category_share(transactions(spark, root))
 
 
@@ -166,23 +189,28 @@ def category_pie_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and purchase count per calendar day of purchase."""
     return S.daily_sales(transactions(spark, root))
 
 
 def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Products recorded under more than one (name, category) spelling."""
     return S.product_name_variants(transactions(spark, root))
 
 
 def conform_sales_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The product summary conformed to the ecommerce_transactions_agg table."""
     return K.conform_sales_rows(S.product_summary(transactions(spark, root)))
 
 
 def describe_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, stddev, min and max of the numeric purchase columns."""
     cols = ["transaction_id", "user_id", "product_id", "quantity", "price", "total_amount"]
     return T.describe_numeric(transactions(spark, root), cols)
 
 
 def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The sales batch job; writes its folder and table, returns the product report."""
     out = work_dir(spark, "sales_report_job")
     return jobs.sales_report_job(transactions(spark, root), f"{out}/results", ParquetResultTables(f"{out}/tables")).result
 
@@ -191,30 +219,37 @@ def sales_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: session count and total and mean duration; unordered."""
     return U.user_summary(sessions(spark, root))
 
 
 def device_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per device type: session count and mean duration."""
     return U.device_stats(sessions(spark, root))
 
 
 def user_total(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users with sessions, a missing user counting as one."""
     return U.user_total(sessions(spark, root))
 
 
 def top_users(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 users with the most sessions, with the full per-user report."""
     return U.top_users(sessions(spark, root))
 
 
 def approx_user_total(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users (HyperLogLog++, 1% relative error)."""
     return U.approx_user_total(sessions(spark, root))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per calendar day."""
     return U.approx_daily_active_users(sessions(spark, root))
 
 
 def session_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The session batch job; writes its folders and table, returns the user report."""
     out = work_dir(spark, "session_report_job")
     return jobs.session_report_job(sessions(spark, root), f"{out}/results", ParquetResultTables(f"{out}/tables")).result
 
@@ -223,26 +258,32 @@ def session_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour of day: requests, errors and mean response time; unordered."""
     return L.hourly_summary(logs(spark, root))
 
 
 def endpoint_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per (endpoint, method): requests, mean response time and errors, busiest first."""
     return L.endpoint_stats(logs(spark, root))
 
 
 def log_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total requests and the unweighted mean of the hourly error rates."""
     return L.log_totals(logs(spark, root))
 
 
 def hourly_endpoint_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per (hour of day, endpoint): requests, errors and error rate."""
     return L.hourly_endpoint_errors(logs(spark, root))
 
 
 def approx_response_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile latency per hour."""
     return L.approx_response_percentiles(logs(spark, root))
 
 
 def status_classes_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per hour of day in each status class."""
     return L.status_classes_by_hour(logs(spark, root))
 
 
@@ -253,6 +294,7 @@ def request_line_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log batch job; writes its folders and table, returns the hourly report."""
     out = work_dir(spark, "log_report_job")
     return jobs.log_report_job(logs(spark, root), f"{out}/results", ParquetResultTables(f"{out}/tables")).result
 
@@ -282,11 +324,13 @@ def sql_over_views(spark: SparkSession, root: str, query: str = VIEWS_OVERVIEW_Q
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each of the four input tables."""
     names = [TABLE_NAMES[k] for k in ("movies", "transactions", "sessions", "logs")]
     return T.table_row_counts({n: read_table(spark, root, n) for n in names})
 
 
 def report_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-checks between the reports; fails when one disagrees."""
     return C.report_consistency_check(transactions(spark, root), logs(spark, root), movies(spark, root))
 
 
@@ -302,10 +346,12 @@ def read_result_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """CSV files per store with size in bytes and exact data rows."""
     return ST.dataset_inventory(dataset_files(spark, root))
 
 
 def dataset_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Exact data rows of every stored file."""
     return ST.dataset_row_counts(dataset_files(spark, root))
 
 
@@ -326,6 +372,8 @@ def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, root: str, store: ST.DatasetStore) -> DataFrame:
+    """Label every upload (checkpointed, so landing cannot change the labels) and land the
+    stored ones in the primary store."""
     checkpoint_root(spark)
     outcomes = ST.upload_outcomes(uploads(spark, root), store.files()).checkpoint(eager=True)
     stored = outcomes.filter(F.col("outcome") == "stored").select(
@@ -339,43 +387,52 @@ def _ingest(spark: SparkSession, root: str, store: ST.DatasetStore) -> DataFrame
 
 
 def inventory_after_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land the upload queue, then list the CSV files of both stores with sizes and rows."""
     store = _store(spark, root, "inventory_after_ingest")
     _ingest(spark, root, store)
     return ST.dataset_inventory(store.files())
 
 
 def parse_uploaded_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every stored movie CSV file, bound by header name."""
     return ST.parse_dataset_files(dataset_files(spark, root), "movies")
 
 
 def parse_uploaded_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every stored purchase CSV file, bound by header name."""
     return ST.parse_dataset_files(dataset_files(spark, root), "transactions")
 
 
 def parse_uploaded_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every stored session CSV file, bound by header name."""
     return ST.parse_dataset_files(dataset_files(spark, root), "sessions")
 
 
 def parse_uploaded_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of every stored log CSV file, read with the declared log schema."""
     return ST.parse_dataset_files(dataset_files(spark, root), "logs")
 
 
 def movie_report_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The movie job over all stored movie files; returns the valid parsed rows."""
     out = work_dir(spark, "movie_report_from_files")
     return from_files.movie_report_from_files(dataset_files(spark, root), out).result
 
 
 def sales_report_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The sales job over all stored purchase files; returns the product report."""
     out = work_dir(spark, "sales_report_from_files")
     return from_files.sales_report_from_files(dataset_files(spark, root), out).result
 
 
 def session_report_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The session job over all stored session files; returns the user report."""
     out = work_dir(spark, "session_report_from_files")
     return from_files.session_report_from_files(dataset_files(spark, root), out).result
 
 
 def log_report_from_files(spark: SparkSession, root: str) -> DataFrame:
+    """The log job over all stored log files; returns the hourly report."""
     out = work_dir(spark, "log_report_from_files")
     return from_files.log_report_from_files(dataset_files(spark, root), out).result
 
@@ -395,26 +452,31 @@ def _log_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly log report kept by a stream over the log table's folder."""
     out = work_dir(spark, "hourly_stats_stream")
     return R.hourly_stats_stream(spark, _log_stream(spark, root), f"{out}/changes", f"{out}/checkpoint")
 
 
 def endpoint_stats_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The endpoint report kept by a stream over the log table's folder."""
     out = work_dir(spark, "endpoint_stats_stream")
     return R.endpoint_stats_stream(spark, _log_stream(spark, root), f"{out}/changes", f"{out}/checkpoint")
 
 
 def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The product report kept by a stream over the purchase table's folder."""
     out = work_dir(spark, "product_sales_stream")
     stream = R.file_stream(spark, root, DATASETS["transactions"], name_glob="shop_transactions.parquet")
     return R.product_sales_stream(spark, stream, f"{out}/changes", f"{out}/checkpoint")
 
 
 def log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct log row once, written by a deduplicating stream."""
     out = work_dir(spark, "log_stream_dedup")
     return R.log_stream_dedup(spark, _log_stream(spark, root), f"{out}/rows", f"{out}/checkpoint")
 
 
 def windowed_error_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and errors per closed five-minute window, from a log stream."""
     out = work_dir(spark, "windowed_error_stream")
     return R.windowed_error_stream(spark, _log_stream(spark, root), f"{out}/windows", f"{out}/checkpoint")
