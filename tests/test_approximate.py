@@ -49,3 +49,11 @@ def test_percentiles_within_one_percent_in_rank(spark, folder):
             positions = [i + 1 for i, v in enumerate(values) if v == answer]
             assert positions, (hour, q)
             assert min(abs(p - target) for p in positions) <= 0.01 * n, (hour, q)
+
+
+def test_stored_daily_sketches_merge_to_a_range_estimate(spark, sf001):
+    sessions = Q.sessions(spark, sf001)
+    sketches = U.daily_user_sketches(sessions)
+    exact = sessions.filter("user_id IS NOT NULL").select("user_id").distinct().count()
+    est = U.approx_users_over_days(sketches).first().approx_users
+    assert abs(est - exact) <= 0.05 * exact
