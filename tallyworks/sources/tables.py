@@ -38,10 +38,12 @@ def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), DATASETS[kind])
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file with a header, all columns as strings, values kept exactly (no trimming).
 
-    No inference pass: types are applied afterwards by name.
+    No inference pass: types are applied afterwards by name. ``multi_line`` reads quoted
+    values that contain line breaks; it stops Spark from splitting a file across tasks, so
+    it is off unless the data needs it.
     """
     return (
         spark.read.option("header", True)
@@ -49,6 +51,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 

@@ -84,3 +84,15 @@ def test_browse_a_published_result_table(spark):
     tables.replace_table(spark.createDataFrame([(3, "c"), (1, "a"), (2, "b")], "k int, v string"), "log_analysis_agg")
     got = [tuple(r) for r in T.browse_table(spark, "log_analysis_agg", 2, order_by=["k"], source=tables).collect()]
     assert got == [(1, "a"), (2, "b")]
+
+
+def test_multi_line_values_round_trip(spark):
+    from tallyworks.sinks.files import write_csv
+    from tallyworks.sources.tables import read_csv_text
+
+    # Made-up text with a line break, quotes, a comma and surrounding spaces.
+    df = spark.createDataFrame([(1, 'two\nlines, "quoted" '), (2, None), (3, "")], "k int, v string")
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_csv(df, path)
+    back = {int(r.k): r.v for r in read_csv_text(spark, path, multi_line=True).collect()}
+    assert back[1] == 'two\nlines, "quoted" ' and back[2] is None
