@@ -47,12 +47,19 @@ def _problem(c: ResultColumn, table: str, source_type) -> Column:
     return problem
 
 
+def table_columns(table: str) -> tuple[ResultColumn, ...]:
+    """The definition of a known result table; an unknown name raises ValueError."""
+    if table not in RESULT_TABLES:
+        raise ValueError(f"no definition for result table {table!r}")
+    return RESULT_TABLES[table]
+
+
 def conform_to_table(df: DataFrame, table: str, columns: Sequence[ResultColumn] | None = None) -> DataFrame:
     """``df``'s columns converted to the result table's types, in the table's order.
 
     Any row the table would refuse makes the job fail with a message naming the column.
     """
-    columns = tuple(columns or RESULT_TABLES[table])
+    columns = tuple(columns or table_columns(table))
     out = []
     for c in columns:
         source_type = df.schema[c.name].dataType
@@ -65,7 +72,7 @@ def conform_to_table(df: DataFrame, table: str, columns: Sequence[ResultColumn]
 def assert_conforms(df: DataFrame, table: str, columns: Sequence[ResultColumn] | None = None) -> None:
     """Check every row against the table's limits in one aggregation; raise on the first
     problem found, before anything is written."""
-    columns = tuple(columns or RESULT_TABLES[table])
+    columns = tuple(columns or table_columns(table))
     problems = [_problem(c, table, df.schema[c.name].dataType) for c in columns]
     first = F.coalesce(*problems) if len(problems) > 1 else problems[0]
     found = df.select(first.alias("problem")).filter(F.col("problem").isNotNull()).limit(1).collect()

@@ -143,3 +143,18 @@ def test_replacing_refuses_a_folder_with_other_files(spark):
     write_csv(spark.range(3), target)
     write_csv(spark.range(5), target)
     assert read_csv_text(spark, target).count() == 5
+
+
+def test_jdbc_rows_are_checked_before_any_connection(spark):
+    from tallyworks.sinks.result_tables import JdbcResultTables
+
+    # A made-up address: the check must fail first, so no connection is ever tried.
+    tables = JdbcResultTables("jdbc:unreachable://nowhere/reports", {"user": "nobody"})
+    bad = spark.createDataFrame(
+        [(None, "a", "g", 2000, 7.0, 10, "d")],
+        "movie_id bigint, title string, genre string, year int, rating double, votes bigint, director string",
+    )
+    with pytest.raises(ValueError, match="NOT NULL"):
+        tables.replace_rows(bad, "movies_metadata")
+    with pytest.raises(ValueError):
+        tables.replace_rows(bad, "movies_metadata; DROP TABLE x")
