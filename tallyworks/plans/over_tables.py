@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators import arrivals as A
 from tallyworks.operators import checks as C
 from tallyworks.operators import conform as K
 from tallyworks.operators import logs as L
@@ -24,7 +25,7 @@ from tallyworks.plans import from_files, jobs, web
 from tallyworks.schemas import DATASETS, TABLE_NAMES
 from tallyworks.sinks.result_tables import ParquetResultTables
 from tallyworks.sources import store as ST
-from tallyworks.sources.tables import read_dataset, read_table, table_path
+from tallyworks.sources.tables import read_dataset, read_table, table_path, with_arrival_order
 from tallyworks.streaming import reports as R
 from tallyworks.workspace import checkpoint_root, work_dir
 
@@ -342,6 +343,18 @@ def read_result_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, "ecommerce_transactions_agg")
 
 
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and calendar day: rows, rows that arrived after a row with a later
+    timestamp, and the largest lateness in seconds, for logs, purchases and sessions kept
+    in arrival order."""
+    parts = []
+    for kind in ("logs", "transactions", "sessions"):
+        table = read_dataset(spark, root, kind).select("timestamp")
+        report = A.late_arrivals(with_arrival_order(table, "arrival"), "arrival")
+        parts.append(report.select(F.lit(TABLE_NAMES[kind]).alias("table_name"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # --- dataset store ------------------------------------------------------------------
 
 

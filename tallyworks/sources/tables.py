@@ -80,3 +80,22 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
             value = F.nullif(F.col(f"`{src}`"), F.lit(""))
             cols.append(typed_value(value, f.dataType).cast(f.dataType).alias(f.name))
     return text.select(*cols)
+
+
+def with_arrival_order(df: DataFrame, column: str = "_arrival") -> DataFrame:
+    """``df`` with ``column`` numbering its rows 0, 1, 2, ... in stored order, without gaps.
+
+    For a table kept as one file written in arrival order, this is the arrival order.
+    Within a partition the offset comes from ``monotonically_increasing_id``; the
+    partitions' row counts (one small row per partition) give each partition's start.
+    """
+    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_offset", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
+    )
+    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
+    starts, total = {}, 0
+    for pid, n in counts:
+        starts[pid] = total
+        total += n
+    start = F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]) if starts else F.create_map()
+    return tagged.withColumn(column, start[F.col("_pid")] + F.col("_offset")).drop("_pid", "_offset")

@@ -20,7 +20,7 @@ PURE_PLANS = [
     Q.user_summary, Q.device_stats, Q.user_total, Q.top_users, Q.approx_user_total,
     Q.approx_daily_active_users, Q.hourly_summary, Q.endpoint_stats, Q.log_totals,
     Q.hourly_endpoint_errors, Q.approx_response_percentiles, Q.request_line_series, Q.sql_over_views,
-    Q.table_row_counts, Q.report_consistency_check, Q.dataset_inventory, Q.dataset_row_counts,
+    Q.table_row_counts, Q.report_consistency_check, Q.late_arrivals, Q.dataset_inventory, Q.dataset_row_counts,
     Q.parse_uploaded_movies, Q.parse_uploaded_transactions, Q.parse_uploaded_sessions, Q.parse_uploaded_logs,
 ]
 
