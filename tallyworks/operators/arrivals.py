@@ -4,13 +4,12 @@ A row is late when its timestamp is earlier than the latest timestamp of the row
 arrived before it; its lateness is that difference. The running maximum over arrival order
 is computed in blocks of about sqrt(n) consecutive rows: a prefix maximum over the
 per-block maxima (sqrt(n) rows) and a running maximum inside each block (sqrt(n) rows per
-window partition), so no task holds more than about sqrt(n) rows of the table.
+window partition), so no task holds more than about sqrt(n) rows of the table. The block
+size is a scalar subquery over the largest arrival number, so the plan stays lazy.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +20,8 @@ def late_rows(df: DataFrame, arrival: str, ts: str = "timestamp") -> DataFrame:
 
     Rows with a null timestamp neither raise the running maximum nor count as late.
     """
-    n = df.count()
-    block = max(int(math.isqrt(max(n, 1))), 1)
-    rows = df.withColumn("_block", F.floor(F.col(arrival) / F.lit(block)).cast("long"))
+    size = df.agg(F.greatest(F.floor(F.sqrt(F.max(arrival) + 1)), F.lit(1)).cast("long")).scalar()
+    rows = df.withColumn("_block", F.floor(F.col(arrival) / size).cast("long"))
     block_max = rows.groupBy("_block").agg(F.max(ts).alias("_block_max"))
     prefix = block_max.select(
         "_block",
