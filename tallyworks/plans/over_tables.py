@@ -249,6 +249,11 @@ def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     return U.approx_daily_active_users(sessions(spark, root))
 
 
+def weekly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct users per week, merged from daily sketches."""
+    return U.weekly_active_users(sessions(spark, root))
+
+
 def session_report_job(spark: SparkSession, root: str) -> DataFrame:
     """The session batch job; writes its folders and table, returns the user report."""
     out = work_dir(spark, "session_report_job")

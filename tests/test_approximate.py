@@ -57,3 +57,19 @@ def test_stored_daily_sketches_merge_to_a_range_estimate(spark, sf001):
     exact = sessions.filter("user_id IS NOT NULL").select("user_id").distinct().count()
     est = U.approx_users_over_days(sketches).first().approx_users
     assert abs(est - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_estimates_within_five_percent(spark, folder):
+    from datetime import timedelta
+
+    sessions = Q.sessions(spark, tables_dir(folder))
+    weeks = defaultdict(set)
+    for r in sessions.select("user_id", "timestamp").collect():
+        day = r.timestamp.date()
+        weeks[day - timedelta(days=day.weekday())].add(r.user_id)
+    got = {r.week_start: r.approx_users for r in U.weekly_active_users(sessions).collect()}
+    assert set(got) == set(weeks)
+    for week, users in weeks.items():
+        exact = len(users - {None})
+        assert abs(got[week] - exact) <= 0.05 * exact, week

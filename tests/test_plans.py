@@ -18,7 +18,7 @@ PURE_PLANS = [
     Q.preview_movies, Q.product_sales, Q.product_summary, Q.category_sales, Q.sales_total, Q.category_share,
     Q.sales_bar_series, Q.category_pie_series, Q.conform_sales_rows, Q.describe_transactions,
     Q.user_summary, Q.device_stats, Q.user_total, Q.top_users, Q.approx_user_total,
-    Q.approx_daily_active_users, Q.hourly_summary, Q.endpoint_stats, Q.log_totals,
+    Q.approx_daily_active_users, Q.weekly_active_users, Q.hourly_summary, Q.endpoint_stats, Q.log_totals,
     Q.hourly_endpoint_errors, Q.approx_response_percentiles, Q.request_line_series, Q.sql_over_views,
     Q.table_row_counts, Q.report_consistency_check, Q.late_arrivals, Q.dataset_inventory, Q.dataset_row_counts,
     Q.parse_uploaded_movies, Q.parse_uploaded_transactions, Q.parse_uploaded_sessions, Q.parse_uploaded_logs,
