@@ -55,3 +55,23 @@ def test_same_rows_whatever_the_partitioning(spark):
     one = G.generate_logs(spark, AS_OF, 2_000).coalesce(1)
     many = G.generate_logs(spark, AS_OF, 2_000).repartition(7)
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_generated_inputs_run_through_the_jobs(spark):
+    import tempfile
+
+    from tallyworks.operators import logs as L
+    from tallyworks.operators import sales as S
+    from tallyworks.plans import jobs
+
+    out = tempfile.mkdtemp(prefix="generated-")
+    t = G.generate_transactions(spark, AS_OF, 3_000)
+    job = jobs.sales_report_job(t, f"{out}/sales")
+    assert job.result.count() <= G.PRODUCTS
+    assert abs(job.totals["total_sales"] - S.sales_total(t).first()[0]) < 1e-6
+    logs = G.generate_logs(spark, AS_OF, 3_000)
+    job = jobs.log_report_job(logs, f"{out}/logs")
+    assert job.totals["total_requests"] == 3_000
+    assert job.result.count() == L.hourly_summary(logs).count() == 24
+    movies = G.generate_movies(spark, 500)
+    assert jobs.movie_report_job(movies, f"{out}/movies").totals == {"total_movies": 500, "valid_movies": 500}
