@@ -158,3 +158,15 @@ def test_jdbc_rows_are_checked_before_any_connection(spark):
         tables.replace_rows(bad, "movies_metadata")
     with pytest.raises(ValueError):
         tables.replace_rows(bad, "movies_metadata; DROP TABLE x")
+
+
+def test_result_tables_carry_category_and_an_integer_hour(spark, sf001):
+    from tallyworks.operators import conform as Kf
+
+    sales = Kf.conform_to_table(S.product_summary(Q.transactions(spark, sf001)), "ecommerce_transactions_agg")
+    assert dict(sales.dtypes)["category"] == "string"
+    logs = Kf.conform_to_table(L.hourly_summary(Q.logs(spark, sf001)), "log_analysis_agg")
+    assert dict(logs.dtypes) == {
+        "hour": "int", "request_count": "int", "error_count": "int", "avg_response_time": "decimal(10,2)"
+    }
+    assert logs.count() == 24
