@@ -88,3 +88,13 @@ def conform_movie_rows(export: DataFrame) -> DataFrame:
 def conform_sales_rows(summary: DataFrame) -> DataFrame:
     """The product summary conformed to the ecommerce_transactions_agg table."""
     return conform_to_table(summary, "ecommerce_transactions_agg")
+
+
+def conform_user_rows(summary: DataFrame) -> DataFrame:
+    """The per-user summary conformed to the user_behavior_agg table (a null user fails)."""
+    return conform_to_table(summary, "user_behavior_agg")
+
+
+def conform_log_rows(hourly: DataFrame) -> DataFrame:
+    """The hourly summary conformed to the log_analysis_agg table (hour as an integer)."""
+    return conform_to_table(hourly, "log_analysis_agg")

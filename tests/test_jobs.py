@@ -170,3 +170,13 @@ def test_result_tables_carry_category_and_an_integer_hour(spark, sf001):
         "hour": "int", "request_count": "int", "error_count": "int", "avg_response_time": "decimal(10,2)"
     }
     assert logs.count() == 24
+
+
+def test_user_rows_refuse_a_null_user(spark):
+    from tallyworks.operators import conform as Kf
+
+    ok = spark.createDataFrame([(1, 2, 30, 15.0)], "user_id bigint, session_count bigint, total_duration_seconds bigint, avg_session_duration double")
+    assert float(Kf.conform_user_rows(ok).first().avg_session_duration) == 15.0
+    bad = spark.createDataFrame([(None, 2, 30, 15.0)], ok.schema)
+    with pytest.raises(ValueError, match="NOT NULL"):
+        Kf.assert_conforms(bad, "user_behavior_agg")
