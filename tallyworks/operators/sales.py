@@ -51,15 +51,18 @@ def product_summary(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy(*PRODUCT_KEYS).agg(*_product_measures(False))
 
 
+def category_sales_unordered(transactions: DataFrame) -> DataFrame:
+    """Per category: total_sales and transaction_count."""
+    return transactions.groupBy("category").agg(
+        F.sum("total_amount").cast("double").alias("total_sales"),
+        F.count("transaction_id").alias("transaction_count"),
+    )
+
+
 def category_sales(transactions: DataFrame) -> DataFrame:
     """Per category: total_sales and transaction_count, largest first, ties by category."""
-    return (
-        transactions.groupBy("category")
-        .agg(
-            F.sum("total_amount").cast("double").alias("total_sales"),
-            F.count("transaction_id").alias("transaction_count"),
-        )
-        .orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("category"))
+    return category_sales_unordered(transactions).orderBy(
+        F.desc_nulls_last("total_sales"), F.asc_nulls_first("category")
     )
 
 
@@ -72,13 +75,14 @@ def category_share(transactions: DataFrame) -> DataFrame:
     """Each category's sales and its percentage of all sales, to one decimal.
 
     The overall sum is the sum over the category rows, taken as an uncorrelated scalar
-    subquery over the same aggregation. Spark reuses that aggregation's shuffle for the
-    subquery, so the purchases are scanned once, and no window over all rows or join is
-    needed.
+    subquery over the same (unsorted) aggregation. Spark reuses that aggregation's shuffle
+    for the subquery, so the purchases are scanned once, the subquery sorts nothing, and no
+    window over all rows or join is needed.
     """
-    report = category_sales(transactions)
-    overall = F.nullif(report.agg(F.sum("total_sales")).scalar(), F.lit(0.0))
+    unordered = category_sales_unordered(transactions)
+    overall = F.nullif(unordered.agg(F.sum("total_sales")).scalar(), F.lit(0.0))
     share = F.round(F.try_divide(F.lit(100.0) * F.col("total_sales"), overall), 1)
+    report = unordered.orderBy(F.desc_nulls_last("total_sales"), F.asc_nulls_first("category"))
     return report.select("category", "total_sales", share.alias("share_pct"))
 
 
