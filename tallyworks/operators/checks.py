@@ -3,8 +3,9 @@ valid movies.
 
 Each check compares two single numbers computed from different reports. Every number is a
 one-row aggregation; the numbers are unioned as (check, side, value) rows and pivoted with
-one small aggregation, so no cross join is needed. A disagreeing check fails the job when
-the result is computed (``raise_error``).
+one small aggregation, so no cross join is needed. Totals are taken over the unsorted
+reports, since Spark keeps a sort under a floating-point sum. A disagreeing check fails the
+job when the result is computed (``raise_error``).
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ def report_consistency_check(transactions: DataFrame, logs: DataFrame, movies: D
     * valid_movies_director: director_stats movie_count total vs movie_totals valid_movies
     """
     product = S.product_summary(transactions)
-    category = S.category_sales(transactions)
+    category = S.category_sales_unordered(transactions)
     total = S.sales_total(transactions)
     hourly = L.hourly_summary(logs)
     endpoint = L.endpoint_stats_unordered(logs)
