@@ -46,8 +46,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _words_of_slice(data: bytes, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word of ``data``."""
+def _words_of_slice(data: bytes, inside: np.ndarray, prefix: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of every word of ``data``; with ``prefix``, of its first bytes only."""
     raw = np.frombuffer(data, np.uint8)
     mask = np.zeros(len(raw) + 2, np.int8)
     mask[1:-1] = inside[raw]
@@ -62,12 +62,16 @@ def _words_of_slice(data: bytes, inside: np.ndarray) -> tuple[np.ndarray, np.nda
     value = _TABLE[(place % PLACES) * 256 + raw[at]]
     if lengths.max() > PLACES:
         value = value * (2 * (place // PLACES) + 1).astype(np.uint64)
+    if prefix:
+        value = np.where(place < prefix, value, np.uint64(0))
     return mix(np.add.reduceat(value, first)), starts
 
 
-def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """All words' hashes in order, and the number of words of each text.
 
+    ``prefix`` hashes only so many leading bytes of each word, so words with a common stem agree.
+
     Texts are hashed in slices of about a megabyte, cut between words, so that the working
     arrays stay small however long a text is.
     """
@@ -80,7 +84,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED) -> tuple[np.nda
     def flush() -> None:
         nonlocal size
         if gathered:
-            found, starts = _words_of_slice(b"\n".join(gathered), inside)
+            found, starts = _words_of_slice(b"\n".join(gathered), inside, prefix)
             offsets = np.cumsum([0] + [len(g) + 1 for g in gathered[:-1]])
             which = np.searchsorted(offsets, starts, side="right") - 1
             np.add.at(counts, owners, np.bincount(which, minlength=len(gathered)))

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.llm.decontamination import contamination
 from tallyworks.llm.near_duplicates import near_duplicate_groups
+from tallyworks.llm.packing import pack, token_pieces
+from tallyworks.llm.toxicity import fit_scorer, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +20,32 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens; a row for each piece."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = token_pieces(_table(spark, folder, "documents"), vocabulary, keep_ids=False)
+    return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words that repeat ten consecutive words of a benchmark item."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels; the rest is held out."""
+    docs = _table(spark, folder, "documents")
+    third = F.expr("crc32(CAST(CAST(doc_id AS STRING) AS BINARY)) % 3")
+    scorer = fit_scorer(docs, _table(spark, folder, "labels").where(third != 1))
+    scored = toxicity(docs, scorer)
+    return scored.select("doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
