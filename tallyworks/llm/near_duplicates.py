@@ -41,7 +41,7 @@ SLICES = 64
 LONG_LIST = 128
 BLOCK = 512
 
-_SUMMARY = "doc_id long, text_key long, n_shingles long, digest long, outline binary, elements binary, slice int, counts binary"
+_SUMMARY = "doc_id long, doc_key long, text_key long, n_shingles long, digest long, outline binary, elements binary, slice int, counts binary"
 
 
 def required_overlap(n: int, m: int, percent: int) -> int:
@@ -112,6 +112,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
         yield _table(
             {
                 "doc_id": batch.column("doc_id"),
+                "doc_key": batch.column("doc_key"),
                 "text_key": batch.column("text_key"),
                 "n_shingles": [len(s) for s in sets],
                 "digest": [_digest(s) for s in sets],
@@ -125,7 +126,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     if cells.any():
         none = [None] * SLICES
         yield _table(
-            dict.fromkeys(("doc_id", "text_key", "n_shingles", "digest", "outline", "elements"), none)
+            dict.fromkeys(("doc_id", "doc_key", "text_key", "n_shingles", "digest", "outline", "elements"), none)
             | {"slice": list(range(SLICES)), "counts": [c.tobytes() for c in np.split(cells, SLICES)]},
             _SUMMARY,
         )
@@ -371,8 +372,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     ``docs`` needs the columns doc_id (integer) and text; others are ignored. Shingles are
     runs of ``width`` words, words are runs of anything but ASCII white space, and A-Z count
-    as a-z. A shorter text is one shingle. Returns one row for each input row: doc_id,
-    n_shingles, and component_id, the smallest doc_id that links reach from it.
+    as a-z. A shorter text is one shingle. Returns one row for each input row: doc_id, doc_key
+    (hash of doc_id and text), n_shingles, group_key (equal within a group, null without
+    shingles), and component_id, the smallest doc_id that links reach from it.
 
     Null and empty texts, and texts without words, have no shingles and stay alone. Repeated
     rows are copies of each other. A row without doc_id belongs to its group like any other;
@@ -381,7 +383,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Sets are told apart by 64-bit digests of 64-bit shingle hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
     summaries = stage(spark, texts.mapInArrow(partial(_summaries, width=width), _SUMMARY), "shingle-summaries")
     rows = summaries.where("slice IS NULL")
     classes = (
@@ -397,5 +399,5 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     grouped = classes.select("digest", "doc_id").join(joined.withColumnRenamed("node", "digest"), "digest", "left")
     grouped = stage(spark, grouped.select("digest", "doc_id", F.coalesce("component", "digest").alias("component")), "near-duplicate-classes")
     named = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.join(named, "component").select("digest", "component_id")
-    return rows.join(named, "digest", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = grouped.join(named, "component").select("digest", F.col("component").alias("group_key"), "component_id")
+    return rows.join(named, "digest", "left").select("doc_id", "doc_key", "n_shingles", "group_key", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

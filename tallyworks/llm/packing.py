@@ -137,12 +137,16 @@ def pack(pieces: DataFrame, limits: Limits = Limits()) -> DataFrame:
     whole = F.col("length") >= limits.tokens
     parts = -(-pieces.where(~whole).count() // GROUP_ROWS) or 1
     columns = [*pieces.columns, "sequence_id", "offset"]
+
+    def packed(group: pd.DataFrame) -> pd.DataFrame:
+        return _packed(group, limits)
+
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     rests = (
         pieces.where(~whole)
         .withColumn("part", F.expr(f"pmod(xxhash64(doc_id, start, ids_crc32), {parts})"))
         .groupBy("part")
-        .applyInPandas(partial(_packed, limits=limits), f"{schema}, sequence_id long, offset long")
+        .applyInPandas(packed, f"{schema}, sequence_id long, offset long")
     )
     # Odd numbers for whole sequences, even ones for packed rests.
     filled = pieces.where(whole).withColumns({"sequence_id": F.monotonically_increasing_id() * 2 + 1, "offset": F.lit(0).cast("long")})

@@ -8,9 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import contamination
+from tallyworks.llm.line_dedup import drop_boilerplate
 from tallyworks.llm.near_duplicates import near_duplicate_groups
 from tallyworks.llm.packing import pack, token_pieces
+from tallyworks.llm.quality import quality_scores
+from tallyworks.llm.sharding import mixture_shards
 from tallyworks.llm.toxicity import fit_scorer, toxicity
+from tallyworks.llm.url_filter import Rule, judge_urls, redirect_links
+from tallyworks.llm.vector_search import nearest_vectors
+
+#: Which sites and sections of them are taken or left out.
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +33,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
-    return near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=85)
+    return near_duplicate_groups(_table(spark, folder, "documents"), width=4, percent=85).select("doc_id", "n_shingles", "component_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +63,36 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     scorer = fit_scorer(docs, _table(spark, folder, "labels").where(third != 1))
     scored = toxicity(docs, scorer)
     return scored.select("doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    finite = "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))"
+    steps = "transform(embedding, x -> floor(256 * CAST(x AS DOUBLE))) AS vector"
+    vectors = _table(spark, folder, "embeddings").where(finite).selectExpr("vec_id AS id", steps)
+    return nearest_vectors(vectors, vectors.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
+
+
+def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sixteen shards of equal row counts and the corpus' mixture of sources."""
+    dealt = mixture_shards(_table(spark, folder, "documents"), "source", 16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is taken, by rules on its url and those of its aliases."""
+    pages = _table(spark, folder, "pages")
+    return judge_urls(pages, redirect_links(pages), URL_RULES)
+
+
+def site_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many pages."""
+    found = drop_boilerplate(_table(spark, folder, "documents"), "source")
+    return found.select("document.doc_id", "document.source", "text", "dropped_lines")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from its text and from its language, source and length."""
+    page = [F.col("lang"), F.col("source"), F.floor(F.log2(F.greatest(F.col("n_chars"), F.lit(1)).cast("double")))]
+    scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), page)
+    return scored.withColumn("keep", F.col("score") >= 0.5)

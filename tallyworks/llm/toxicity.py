@@ -101,7 +101,7 @@ def _word_scores(forms: np.ndarray, known: np.ndarray, scores: np.ndarray) -> np
     return best
 
 
-_SEGMENTS = "doc_id long, toxic int, n_words long, starts array<int>, ends array<int>, scores array<double>"
+_SEGMENTS = "doc_id long, doc_key long, toxic int, n_words long, starts array<int>, ends array<int>, scores array<double>"
 
 
 def _segmented(batches: Iterator[pa.RecordBatch], known: np.ndarray, scores: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _segmented(batches: Iterator[pa.RecordBatch], known: np.ndarray, scores: np.
         each = _word_scores(forms, known, scores)
         segments = [maximal_segments(each[end - count : end]) for end, count in zip(np.cumsum(counts), counts)]
         columns = [pa.array([[s[k] for s in found] for found in segments], pa.list_(kind)) for k, kind in enumerate((pa.int32(), pa.int32(), pa.float64()))]
-        yield pa.record_batch([batch.column("doc_id"), batch.column("toxic"), pa.array(counts), *columns], names=[f.split()[0] for f in _SEGMENTS.split(", ")])
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "doc_key", "toxic")), pa.array(counts), *columns], names=[f.split()[0] for f in _SEGMENTS.split(", ")])
 
 
 def _evidence(scores: np.ndarray, words: int, decay: float, rate: float) -> np.ndarray:
@@ -146,7 +146,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED
         .limit(labelled_rows)
     )
     # The rows are at most labelled_rows of a few bytes, so they go to every task.
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("doc_key"), F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id")
     learned, held = texts.where("pmod(deal, 4) < 2").select("text", "toxic"), texts.where("pmod(deal, 4) >= 2").drop("deal")
     sizes = dict(chosen.where("pmod(deal, 4) < 2").groupBy("toxic").count().collect())
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
@@ -178,7 +178,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED
     return Scorer(known, scores, decay, rate, intercept, max(0.0, slope))
 
 
-_SCORED = "doc_id long, score double, passages array<struct<start: int, end: int, surprise: double>>"
+_SCORED = "doc_id long, doc_key long, score double, passages array<struct<start: int, end: int, surprise: double>>"
 
 
 def _scored(batches: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.RecordBatch]:
@@ -189,15 +189,15 @@ def _scored(batches: Iterator[pa.RecordBatch], scorer: Scorer) -> Iterator[pa.Re
             surprise = _evidence(np.array(found, float), n, scorer.decay, scorer.rate)
             scores.append(1 / (1 + np.exp(-scorer.intercept - scorer.slope * min(MOST_EVIDENCE, surprise.sum()))))
             passages.append([{"start": s, "end": e, "surprise": x} for s, e, x in zip(starts, ends, surprise.tolist()) if x > 0])
-        yield pa.record_batch([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(passages, kind)], names=["doc_id", "score", "passages"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("doc_key"), pa.array(scores, pa.float64()), pa.array(passages, kind)], names=["doc_id", "doc_key", "score", "passages"])
 
 
 def toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     """Scores every whole text of ``docs`` (doc_id, text; other columns are not looked at).
 
-    Returns a row for each document: doc_id, score (0 to 1), and passages: the toxic segments,
-    as first word, word after the last, and surprise (minus the log of how many such segments a
+    Returns a row for each document: doc_id, doc_key (hash of doc_id and text), score (0 to 1),
+    and passages: the toxic segments, as first word, word after the last, and surprise (minus the log of how many such segments a
     clean text of that length has). Null and empty texts have no passages and the lowest score.
     """
-    read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.lit(0).alias("toxic"))
+    read = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("binary"), F.lit(0).alias("toxic"))
     return read.mapInArrow(partial(_scored, scorer=scorer), _SCORED)
