@@ -131,7 +131,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     n = len(hashes)
     rolled = np.zeros(max(0, n - width + 1), np.uint64)
     for j in range(width):
-        rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + hashes[j : n - width + 1 + j]
+        rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + hashes[j : j + len(rolled)]
     rolled = mix(rolled)
     out = []
     for end, count in zip(ends.tolist(), counts.tolist()):
