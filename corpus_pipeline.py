@@ -29,7 +29,7 @@ MOST_TOXIC = 0.7
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
     """``docs`` without the rows whose hash of doc_id and text is a doc_key of ``dropped``."""
     dropped = stage(spark, dropped.select("doc_key").distinct(), purpose)
-    return docs.join(dropped, F.xxhash64("doc_id", "text") == F.col("doc_key"), "left_anti")
+    return docs.join(dropped, F.xxhash64(docs["doc_id"], docs["text"]) == dropped["doc_key"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -57,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     twice = stage(spark, groups.groupBy("doc_key").count().where("count > 1"), "repeated-rows")
     if twice.isEmpty():
         return kept
-    key = F.xxhash64("doc_id", "text") == F.col("doc_key")
+    key = F.xxhash64(kept["doc_id"], kept["text"]) == twice["doc_key"]
     return kept.join(twice, key, "left_anti").unionByName(kept.join(twice, key, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
