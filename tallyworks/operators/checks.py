@@ -20,10 +20,11 @@ from tallyworks.operators import sales as S
 RELATIVE_TOLERANCE = 1e-9
 
 
-def _side(df: DataFrame, check: str, side: str, value: Column) -> DataFrame:
-    return df.agg(value.cast("double").alias("value")).select(
-        F.lit(check).alias("check_name"), F.lit(side).alias("side"), "value"
-    )
+def _measures(df: DataFrame, *values: tuple[str, str, Column]) -> DataFrame:
+    """(check_name, side, value) rows for one report, all from one aggregation of it."""
+    sums = df.agg(*(value.cast("double").alias(f"v{k}") for k, (_, _, value) in enumerate(values)))
+    rows = [F.struct(F.lit(check).alias("check_name"), F.lit(side).alias("side"), F.col(f"v{k}").alias("value")) for k, (check, side, _) in enumerate(values)]
+    return sums.select(F.inline(F.array(*rows)))
 
 
 def agrees(left: Column, right: Column, tolerance: float = RELATIVE_TOLERANCE) -> Column:
@@ -50,17 +51,17 @@ def report_consistency_check(transactions: DataFrame, logs: DataFrame, movies: D
     endpoint = L.endpoint_stats_unordered(logs)
     director = M.director_stats(M.valid_movies(movies))
     totals = M.movie_totals(movies)
+    total_sales, total_movies = F.first("total_sales"), F.first("valid_movies")
     parts = [
-        _side(product, "sales_product_vs_total", "left", F.sum("total_sales")),
-        _side(total, "sales_product_vs_total", "right", F.first("total_sales")),
-        _side(category, "sales_category_vs_total", "left", F.sum("total_sales")),
-        _side(total, "sales_category_vs_total", "right", F.first("total_sales")),
-        _side(hourly, "requests_hourly_vs_endpoint", "left", F.sum("request_count")),
-        _side(endpoint, "requests_hourly_vs_endpoint", "right", F.sum("request_count")),
-        _side(hourly, "errors_hourly_vs_endpoint", "left", F.sum("error_count")),
-        _side(endpoint, "errors_hourly_vs_endpoint", "right", F.sum("error_count")),
-        _side(director, "valid_movies_director", "left", F.sum("movie_count")),
-        _side(totals, "valid_movies_director", "right", F.first("valid_movies")),
+        _measures(product, ("sales_product_vs_total", "left", F.sum("total_sales"))),
+        _measures(category, ("sales_category_vs_total", "left", F.sum("total_sales"))),
+        _measures(total, ("sales_product_vs_total", "right", total_sales), ("sales_category_vs_total", "right", total_sales)),
+        *(
+            _measures(report, ("requests_hourly_vs_endpoint", side, F.sum("request_count")), ("errors_hourly_vs_endpoint", side, F.sum("error_count")))
+            for side, report in (("left", hourly), ("right", endpoint))
+        ),
+        _measures(director, ("valid_movies_director", "left", F.sum("movie_count"))),
+        _measures(totals, ("valid_movies_director", "right", total_movies)),
     ]
     sides = parts[0]
     for p in parts[1:]:

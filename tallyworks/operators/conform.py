@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from tallyworks.schemas import RESULT_TABLES, ResultColumn
+from tallyworks.workspace import stage
 
 
 def _converted(c: ResultColumn, source_type) -> Column:
@@ -69,6 +70,21 @@ def conform_to_table(df: DataFrame, table: str, columns: Sequence[ResultColumn]
     return df.select(*out)
 
 
+def refusal(df: DataFrame, table: str) -> Column:
+    """Why ``table`` would refuse a row of ``df``; null for a row that fits."""
+    return F.coalesce(*(_problem(c, table, df.schema[c.name].dataType) for c in table_columns(table)), F.lit(None).cast("string"))
+
+
+def conform_checked(report: DataFrame, table: str) -> DataFrame:
+    """``report`` conformed to ``table`` after a check of every row; a bad row raises here.
+
+    The report is computed once, and so is what is returned of it.
+    """
+    report = stage(report.sparkSession, report, f"conform-{table}")
+    assert_conforms(report, table)
+    return conform_to_table(report, table)
+
+
 def assert_conforms(df: DataFrame, table: str, columns: Sequence[ResultColumn] | None = None) -> None:
     """Check every row against the table's limits in one aggregation; raise on the first
     problem found, before anything is written."""

@@ -123,11 +123,13 @@ def side_reports(combined: DataFrame) -> dict[str, DataFrame]:
 def movie_ratings(movies: DataFrame) -> DataFrame:
     """Per (id, title) over all movies: avg_rating (NaN if any rating is NaN) and
     rating_count (non-null ratings, NaN included). NaN ranks first, null last."""
-    return (
-        movies.groupBy("id", "title")
-        .agg(mean("rating").alias("avg_rating"), F.count("rating").alias("rating_count"))
-        .orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("id"), F.asc_nulls_first("title"))
-    )
+    grouped = movies.groupBy("id", "title")
+    return order_movie_ratings(grouped.agg(mean("rating").alias("avg_rating"), F.count("rating").alias("rating_count")))
+
+
+def order_movie_ratings(report: DataFrame) -> DataFrame:
+    """Best films first, by id and title where ratings are equal."""
+    return report.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_first("id"), F.asc_nulls_first("title"))
 
 
 def top_rated_movies(movies: DataFrame, n: int = 20) -> DataFrame:

@@ -8,7 +8,7 @@ all rows is folded to one partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.measures import mean
@@ -103,14 +103,13 @@ def product_name_variants(transactions: DataFrame) -> DataFrame:
     """Products recorded under more than one (name, category) spelling, with each
     spelling's row count: a data-quality report for reports that group by name.
 
-    One aggregation folds rows to spellings; a second counts spellings per product and is
-    joined back on product_id. Both sides are one row per spelling or product, so a hot
-    product cannot skew the join.
+    One aggregation folds rows to spellings; a window over these few rows counts the
+    spellings of each product, so the table is read once.
     """
     spellings = transactions.groupBy(*PRODUCT_KEYS).agg(F.count(F.lit(1)).alias("row_count"))
-    per_product = spellings.groupBy("product_id").agg(F.count(F.lit(1)).alias("spelling_count"))
     return (
-        spellings.join(per_product.filter(F.col("spelling_count") > 1), "product_id")
+        spellings.withColumn("spelling_count", F.count(F.lit(1)).over(Window.partitionBy("product_id")))
+        .filter((F.col("spelling_count") > 1) & F.col("product_id").isNotNull())
         .select(*PRODUCT_KEYS, "row_count", "spelling_count")
         .orderBy(
             F.asc_nulls_first("product_id"),

@@ -37,7 +37,7 @@ from tallyworks.operators.tables import describe_result, preview
 from tallyworks.schemas import KIND_ALIASES
 from tallyworks.sinks.files import write_csv
 from tallyworks.sinks.result_tables import JdbcResultTables, ParquetResultTables
-from tallyworks.sources.tables import read_input
+from tallyworks.sources.tables import is_parquet, read_input
 from tallyworks.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -92,72 +92,71 @@ def sales_report_job(transactions: DataFrame, out: str, tables=None) -> JobResul
     """Write the per-product sales report to ``out``, load it into
     ecommerce_transactions_agg and report the overall sales total.
 
-    The report (one row per product) is cached, so the input is scanned once for the
-    file, the table and the total.
+    The input is aggregated once; the folder, the table, the total and the returned report
+    all read that result (one row per product).
     """
-    unordered = S.product_sales_unordered(transactions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = S.order_product_report(unordered)
-        write_csv(report, out)
-        totals = unordered.agg(F.sum("total_sales").alias("total_sales")).first().asDict()
-        log.info("sales: %s", totals)
-        if tables is not None:
-            tables.replace_table(report, "ecommerce_transactions_agg")
-    finally:
-        unordered.unpersist()
-    return JobResult(S.product_sales(transactions), {"report": out}, totals)
+    unordered = stage(transactions.sparkSession, S.product_sales_unordered(transactions), "product-sales")
+    report = S.order_product_report(unordered)
+    write_csv(report, out)
+    totals = unordered.agg(F.sum("total_sales").alias("total_sales")).first().asDict()
+    log.info("sales: %s", totals)
+    if tables is not None:
+        tables.replace_table(report, "ecommerce_transactions_agg")
+    return JobResult(report, {"report": out}, totals)
 
 
 def session_report_job(sessions: DataFrame, out: str, tables=None, top_n: int = TOP_USERS) -> JobResult:
     """Write user_stats/ and device_stats/, report the distinct-user total, and load the
     top ``top_n`` users into user_behavior_agg. Returns the per-user report.
 
-    Both reports come from one aggregation (grouping sets), cached while they are
-    written; the total is the number of user rows.
+    Both reports come from one aggregation (grouping sets) of the input, which everything
+    else reads; the total is the number of user rows.
     """
     outputs = {k: f"{out}/{k}" for k in ("user_stats", "device_stats")}
-    combined = U.job_aggregate(sessions).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        users, devices = U.job_reports(combined)
-        write_csv(U.order_user_report(users), outputs["user_stats"])
-        write_csv(devices, outputs["device_stats"])
-        totals = {"total_users": users.count()}
-        log.info("sessions: %s", totals)
-        if tables is not None:
-            tables.replace_table(U.order_user_report(users).limit(top_n), "user_behavior_agg")
-    finally:
-        combined.unpersist()
-    return JobResult(U.user_stats(sessions), outputs, totals)
+    users, devices = U.job_reports(stage(sessions.sparkSession, U.job_aggregate(sessions), "session-reports"))
+    report = U.order_user_report(users)
+    write_csv(report, outputs["user_stats"])
+    write_csv(devices, outputs["device_stats"])
+    totals = {"total_users": users.count()}
+    log.info("sessions: %s", totals)
+    if tables is not None:
+        tables.replace_table(report.limit(top_n), "user_behavior_agg")
+    return JobResult(report, outputs, totals)
 
 
 def log_report_job(logs: DataFrame, out: str, tables=None) -> JobResult:
     """Write hourly_stats/ and endpoint_stats/, report total requests and the unweighted
     mean hourly error rate, and load the hourly rows into log_analysis_agg.
 
-    Both reports come from one aggregation (grouping sets), cached while they are written;
-    the hourly rows carry a count of all rows, so the totals need no further scan.
+    Both reports come from one aggregation (grouping sets) of the input, which everything
+    else reads; the hourly rows carry a count of all rows, so the totals need no further scan.
     """
     outputs = {k: f"{out}/{k}" for k in ("hourly_stats", "endpoint_stats")}
-    combined = L.job_aggregate(logs).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hourly, endpoint = L.job_reports(combined)
-        report = hourly.drop("rows").orderBy(F.asc_nulls_first("hour"))
-        write_csv(report, outputs["hourly_stats"])
-        write_csv(L.order_endpoint_report(endpoint), outputs["endpoint_stats"])
-        totals = (
-            hourly.agg(
-                F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_requests"),
-                F.avg("error_rate").alias("avg_error_rate"),
-            )
-            .first()
-            .asDict()
+    hourly, endpoint = L.job_reports(stage(logs.sparkSession, L.job_aggregate(logs), "log-reports"))
+    report = hourly.drop("rows").orderBy(F.asc_nulls_first("hour"))
+    write_csv(report, outputs["hourly_stats"])
+    write_csv(L.order_endpoint_report(endpoint), outputs["endpoint_stats"])
+    totals = (
+        hourly.agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_requests"),
+            F.avg("error_rate").alias("avg_error_rate"),
         )
-        log.info("logs: %s", totals)
-        if tables is not None:
-            tables.replace_table(report, "log_analysis_agg")
-    finally:
-        combined.unpersist()
-    return JobResult(L.hourly_stats(logs), outputs, totals)
+        .first()
+        .asDict()
+    )
+    log.info("logs: %s", totals)
+    if tables is not None:
+        tables.replace_table(report, "log_analysis_agg")
+    return JobResult(report, outputs, totals)
+
+
+def movie_ratings_job(movies: DataFrame, out: str, tables) -> JobResult:
+    """Write the per-film ratings report to ``out`` as CSV, load it into
+    movie_stats_from_notebook and return it, best films first."""
+    report = M.order_movie_ratings(stage(movies.sparkSession, M.movie_ratings(movies), "movie-ratings"))
+    write_csv(report, out)
+    tables.replace_table(report, "movie_stats_from_notebook")
+    return JobResult(report, {"report": out})
 
 
 JOBS = {
@@ -179,7 +178,7 @@ def run_job(spark: SparkSession, kind: str, input_path: str, out: str, tables=No
     if kind not in JOBS:
         raise ValueError(f"unknown dataset kind: {kind!r}")
     data = read_input(spark, input_path, kind)
-    if input_path.lower().rstrip("/").endswith(".csv"):
+    if not is_parquet(spark, input_path):
         data = stage(spark, data, f"input-{kind}")
     return JOBS[kind](data, out, tables)
 

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from tallyworks.operators import arrivals as A
 from tallyworks.operators import checks as C
 from tallyworks.operators import conform as K
+from tallyworks.operators import customers as B
 from tallyworks.operators import logs as L
 from tallyworks.operators import movies as M
 from tallyworks.operators import sales as S
 from tallyworks.operators import series as G
 from tallyworks.operators import sessions as U
 from tallyworks.operators import tables as T
-from tallyworks.plans import from_files, jobs, web
+from tallyworks.plans import from_files, jobs, purchases, refresh, web
 from tallyworks.schemas import DATASETS, TABLE_NAMES
 from tallyworks.sinks.result_tables import ParquetResultTables
 from tallyworks.sources import store as ST
-from tallyworks.sources.tables import read_dataset, read_table, table_path, with_arrival_order
+from tallyworks.sources.tables import read_dataset, read_in_arrival_order, read_table, table_path
 from tallyworks.streaming import reports as R
-from tallyworks.workspace import checkpoint_root, work_dir
+from tallyworks.workspace import checkpoint_root, stage, work_dir
 
 # --- inputs -------------------------------------------------------------------------
 
@@ -127,7 +128,7 @@ def movie_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_movie_rows(spark: SparkSession, root: str) -> DataFrame:
     """The movie export conformed to the movies_metadata table's types and limits."""
-    return K.conform_movie_rows(M.movie_export(movies(spark, root)))
+    return K.conform_checked(M.movie_export(movies(spark, root)), "movies_metadata")
 
 
 def browse_movies(spark: SparkSession, root: str) -> DataFrame:
@@ -201,7 +202,7 @@ def product_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def conform_sales_rows(spark: SparkSession, root: str) -> DataFrame:
     """The product summary conformed to the ecommerce_transactions_agg table."""
-    return K.conform_sales_rows(S.product_summary(transactions(spark, root)))
+    return K.conform_checked(S.product_summary(transactions(spark, root)), "ecommerce_transactions_agg")
 
 
 def describe_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -341,21 +342,76 @@ def report_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_result_table(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the conformed product summary as ecommerce_transactions_agg, then load the
-    table back as a browsing or chart page would."""
+    """Publish the product summary as ecommerce_transactions_agg, then load the table back
+    as a browsing or chart page would."""
     tables = ParquetResultTables(f"{work_dir(spark, 'read_result_table')}/tables")
-    tables.replace_rows(S.product_summary(transactions(spark, root)), "ecommerce_transactions_agg")
+    tables.replace_table(S.product_summary(transactions(spark, root)), "ecommerce_transactions_agg")
     return tables.read(spark, "ecommerce_transactions_agg")
 
 
+def refresh_result_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the four published reports and replace their result tables in one commit."""
+    out = work_dir(spark, "refresh_result_tables")
+    reports = {
+        "movies_metadata": M.movie_export(movies(spark, root)),
+        "ecommerce_transactions_agg": S.product_summary(transactions(spark, root)),
+        "user_behavior_agg": U.user_summary(sessions(spark, root)),
+        "log_analysis_agg": L.hourly_summary(logs(spark, root)),
+    }
+    return refresh.refresh_result_tables(reports, ParquetResultTables(f"{out}/tables"), f"{out}/rejects")
+
+
+def customer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's browsing and buying side by side."""
+    return B.customer_activity(sessions(spark, root), transactions(spark, root))
+
+
+def purchase_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by the device and browser of the buyer's latest session before each purchase."""
+    return B.purchase_attribution(transactions(spark, root), sessions(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that a user buys on one day, with their lift."""
+    return B.products_bought_together(transactions(spark, root))
+
+
+def log_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each client address, rebuilt from its requests."""
+    return B.log_visits(logs(spark, root))
+
+
+def clean_purchases_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usable purchases, each once, under their product's main name and category."""
+    return purchases.clean_purchases_job(transactions(spark, root), work_dir(spark, "clean_purchases_job"))
+
+
+def movie_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the per-film ratings report to its folder and result table."""
+    out = work_dir(spark, "movie_ratings_job")
+    return jobs.movie_ratings_job(movies(spark, root), f"{out}/results/notebook_output", ParquetResultTables(f"{out}/tables")).result
+
+
+def conform_user_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The user summary conformed to the user_behavior_agg table. The row of sessions without
+    a user, which the table can't hold, is written beside it."""
+    summary = stage(spark, U.user_summary(sessions(spark, root)), "user-summary")
+    summary.where("user_id IS NULL").write.parquet(f"{work_dir(spark, 'conform_user_rows')}/set_aside")
+    return K.conform_checked(summary.where("user_id IS NOT NULL"), "user_behavior_agg")
+
+
+def conform_log_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly summary conformed to the log_analysis_agg table."""
+    return K.conform_checked(L.hourly_summary(logs(spark, root)), "log_analysis_agg")
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per table and calendar day: rows, rows that arrived after a row with a later
     timestamp, and the largest lateness in seconds, for logs, purchases and sessions kept
     in arrival order."""
     parts = []
     for kind in ("logs", "transactions", "sessions"):
-        table = read_dataset(spark, root, kind).select("timestamp")
-        report = A.late_arrivals(with_arrival_order(table, "arrival"), "arrival")
+        report = A.late_arrivals(read_in_arrival_order(spark, root, kind, "timestamp"))
         parts.append(report.select(F.lit(TABLE_NAMES[kind]).alias("table_name"), "*"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -386,7 +442,7 @@ def resolve_dataset_file(spark: SparkSession, root: str) -> DataFrame:
 def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
     """Land the upload queue in the primary store and return each upload's outcome."""
     store = _store(spark, root, "ingest_upload")
-    return _ingest(spark, root, store).select("upload_id", "file_name", "outcome")
+    return _ingest(spark, root, store)
 
 
 def _ingest(spark: SparkSession, root: str, store: ST.DatasetStore) -> DataFrame:
@@ -394,7 +450,8 @@ def _ingest(spark: SparkSession, root: str, store: ST.DatasetStore) -> DataFrame
     stored ones in the primary store."""
     checkpoint_root(spark)
     outcomes = ST.upload_outcomes(uploads(spark, root), store.files()).checkpoint(eager=True)
-    stored = outcomes.filter(F.col("outcome") == "stored").select(
+    wanted = outcomes.filter(F.col("outcome") == "stored").select("upload_id")
+    stored = uploads(spark, root).join(wanted, "upload_id", "left_semi").select(
         F.lit(ST.PRIMARY_STORE).alias("store"),
         "file_name",
         F.col("uploaded_at").alias("modified_at"),
@@ -463,38 +520,39 @@ def web_process_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streaming ----------------------------------------------------------------------
+# Each stream keeps its progress and output in ``progress``; given the same folder again, it
+# goes on where it stopped. Without one, it starts anew.
 
 
-def _log_stream(spark: SparkSession, root: str) -> DataFrame:
-    return R.file_stream(spark, root, DATASETS["logs"], name_glob="access_logs.parquet")
+def _stream(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return R.table_stream(spark, table_path(root, TABLE_NAMES[kind]), DATASETS[kind])
 
 
-def hourly_stats_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly log report kept by a stream over the log table's folder."""
-    out = work_dir(spark, "hourly_stats_stream")
-    return R.hourly_stats_stream(spark, _log_stream(spark, root), f"{out}/changes", f"{out}/checkpoint")
+def hourly_stats_stream(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """The hourly log report kept by a stream over the log table."""
+    out = progress or work_dir(spark, "hourly_stats_stream")
+    return R.hourly_stats_stream(spark, _stream(spark, root, "logs"), f"{out}/changes", f"{out}/checkpoint")
 
 
-def endpoint_stats_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The endpoint report kept by a stream over the log table's folder."""
-    out = work_dir(spark, "endpoint_stats_stream")
-    return R.endpoint_stats_stream(spark, _log_stream(spark, root), f"{out}/changes", f"{out}/checkpoint")
+def endpoint_stats_stream(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """The endpoint report kept by a stream over the log table."""
+    out = progress or work_dir(spark, "endpoint_stats_stream")
+    return R.endpoint_stats_stream(spark, _stream(spark, root, "logs"), f"{out}/changes", f"{out}/checkpoint")
 
 
-def product_sales_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The product report kept by a stream over the purchase table's folder."""
-    out = work_dir(spark, "product_sales_stream")
-    stream = R.file_stream(spark, root, DATASETS["transactions"], name_glob="shop_transactions.parquet")
-    return R.product_sales_stream(spark, stream, f"{out}/changes", f"{out}/checkpoint")
+def product_sales_stream(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """The product report kept by a stream over the purchase table."""
+    out = progress or work_dir(spark, "product_sales_stream")
+    return R.product_sales_stream(spark, _stream(spark, root, "transactions"), f"{out}/changes", f"{out}/checkpoint")
 
 
-def log_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
+def log_stream_dedup(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Each distinct log row once, written by a deduplicating stream."""
-    out = work_dir(spark, "log_stream_dedup")
-    return R.log_stream_dedup(spark, _log_stream(spark, root), f"{out}/rows", f"{out}/checkpoint")
+    out = progress or work_dir(spark, "log_stream_dedup")
+    return R.log_stream_dedup(spark, _stream(spark, root, "logs"), f"{out}/rows", f"{out}/checkpoint")
 
 
-def windowed_error_stream(spark: SparkSession, root: str) -> DataFrame:
+def windowed_error_stream(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Requests and errors per closed five-minute window, from a log stream."""
-    out = work_dir(spark, "windowed_error_stream")
-    return R.windowed_error_stream(spark, _log_stream(spark, root), f"{out}/windows", f"{out}/checkpoint")
+    out = progress or work_dir(spark, "windowed_error_stream")
+    return R.windowed_error_stream(spark, _stream(spark, root, "logs"), f"{out}/windows", f"{out}/checkpoint")

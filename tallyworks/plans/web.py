@@ -56,6 +56,7 @@ SUMMARY_SCHEMA = StructType(
         StructField("output_path", StringType()),
         StructField("result_table", StringType()),
         StructField("row_count", LongType()),
+        StructField("rejected_count", LongType()),
     ]
 )
 
@@ -68,7 +69,7 @@ def key_present(table: str):
     A report over a dirty file can have a group whose key did not parse (a null
     product_id, user_id or movie_id); the table cannot hold that row. Such rows are
     written to ``rejects/<table>`` beside the report instead of failing the request, and
-    counted in ``rejected_rows``. Every other limit still fails the request.
+    counted in ``rejected_count``. Every other limit still fails the request.
     """
     cond = F.lit(True)
     for c in RESULT_TABLES[table]:
@@ -134,7 +135,7 @@ def _publish(store: DatasetStore, name: str, spec: WebReport, source: str, out:
         "output_path": folder,
         "result_table": spec.table,
         "row_count": row_count,
-        "rejected_rows": rejected_rows,
+        "rejected_count": rejected_rows,
         "sample": sample,
     }
 

@@ -4,7 +4,7 @@ Two kinds of destination share one interface:
 
 * :class:`JdbcResultTables` writes to a database through Spark's JDBC source. Executors
   write in parallel; reads can be split on a numeric column.
-* :class:`ParquetResultTables` keeps each table as a Parquet folder under a root, for
+* :class:`ParquetResultTables` keeps each table as Parquet folders under a root, for
   deployments without a database.
 
 ``replace_table`` drops and recreates a table with the frame's own columns (the batch
@@ -14,37 +14,69 @@ to it and checked, so a bad row fails the job before anything is written.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators.conform import assert_conforms, conform_to_table
 from tallyworks.operators.tables import check_limit, check_table_name
-from tallyworks.sinks.files import check_replaceable
 
 
 class ParquetResultTables:
-    """Result tables kept as Parquet folders ``<root>/<table>``."""
+    """Result tables kept as Parquet folders ``<root>/<table>/<version>``.
+
+    A new version is written beside the old one. It counts once a commit names it: one small
+    file in a folder of its own under ``<root>/commits``, which appears whole or not at all.
+    One commit may name several tables, which then change together. Until it is there, and if
+    a write fails, readers see the earlier rows. Old versions stay, as readers may still use
+    them; whoever runs the store may delete those that no commit names last.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def location(self, table: str) -> str:
-        return f"{self.root}/{check_table_name(table)}"
+    def _current(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            commits = spark.read.parquet(f"{self.root}/commits/*")
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
+        return commits.groupBy("table").agg(F.max(F.struct("number", "version")).alias("last"))
+
+    def location(self, spark: SparkSession, table: str) -> str | None:
+        """The folder that holds the table's rows now; None if it was never published."""
+        current = self._current(spark)
+        row = current and current.where(F.col("table") == check_table_name(table)).first()
+        return f"{self.root}/{table}/{row['last']['version']}" if row else None
+
+    def replace_together(self, frames: Mapping[str, DataFrame]) -> None:
+        """Replace all given tables in one commit, each with its frame's own columns."""
+        spark = next(iter(frames.values())).sparkSession
+        version = uuid.uuid4().hex
+        for table, df in frames.items():
+            df.write.parquet(f"{self.root}/{check_table_name(table)}/{version}")
+        current = self._current(spark)
+        number = (current.agg(F.max("last.number")).first()[0] if current else 0) + 1
+        rows = spark.createDataFrame([(number, table, version) for table in frames], "number long, table string, version string")
+        rows.coalesce(1).write.parquet(f"{self.root}/commits/{version}")
 
     def replace_table(self, df: DataFrame, table: str) -> None:
-        check_replaceable(self.location(table))
-        df.write.mode("overwrite").parquet(self.location(table))
+        self.replace_together({table: df})
 
     def replace_rows(self, df: DataFrame, table: str) -> None:
-        table = check_table_name(table)
-        rows = conform_to_table(df, table)
+        rows = conform_to_table(df, check_table_name(table))
         assert_conforms(df, table)
-        check_replaceable(self.location(table))
-        rows.write.mode("overwrite").parquet(self.location(table))
+        self.replace_together({table: rows})
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.parquet(self.location(table))
+        location = self.location(spark, table)
+        if location is None:
+            raise FileNotFoundError(f"result table {table} was never published")
+        return spark.read.parquet(location)
 
 
 class JdbcResultTables:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,19 +28,25 @@ def read_dataset(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return bind_by_name(read_table(spark, root, TABLE_NAMES[kind]), DATASETS[kind])
 
 
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the files at ``path`` are Parquet, by the name of the first; else they are CSV."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    first = files.select("path").first()
+    return first is None or ".parquet" in first["path"].rsplit("/", 1)[-1]
+
+
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A dataset from a file or folder given on the command line.
 
-    ``.csv`` paths are read with :func:`read_csv_typed` (bound by header name, a value
-    that is not valid for its type becomes null). Other paths are read as Parquet and bound
-    to the registry's columns by name.
+    Parquet files are bound to the registry's columns by name. Anything else is read as CSV
+    with :func:`read_csv_typed`, whatever its name, compressed or not.
     """
-    if path.lower().rstrip("/").endswith(".csv"):
-        return read_csv_typed(spark, path, DATASETS[kind])
-    return bind_by_name(spark.read.parquet(path), DATASETS[kind])
+    if is_parquet(spark, path):
+        return bind_by_name(spark.read.parquet(path), DATASETS[kind])
+    return read_csv_typed(spark, path, DATASETS[kind])
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
     """A CSV file with a header, all columns as strings, values kept exactly (no trimming).
 
     No inference pass: types are applied afterwards by name. ``multi_line`` reads quoted
@@ -52,6 +60,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
 
@@ -61,41 +70,53 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A CSV file read with a declared schema, columns bound by header name.
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files at ``path``, grouped by their first line that isn't empty.
 
-    Header names match the schema ignoring case and surrounding spaces, in any order;
-    schema columns missing from the header are null and extra columns are dropped. Every
-    field is read as text and converted by the rules of :func:`typed_value` (a value that
-    is not valid for its type becomes null and the row is kept); no inference pass runs.
+    One pass over the text finds the header lines. Only file names come to the driver.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = lines.select("value", F.input_file_name().alias("file"), place.alias("place")).where("value <> ''")
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [[unquote(f) for f in r["files"]] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+    """CSV files read with a declared schema, columns bound by each file's own header.
+
+    ``path`` is a file or a folder, with subfolders or compressed files as they come. Header
+    names match the schema ignoring case and surrounding spaces, in any order; schema columns
+    missing from a header are null and extra columns are dropped. Every field is read as text
+    and converted by the rules of :func:`typed_value` (a value that is not valid for its type
+    becomes null and the row is kept); no inference pass runs. An empty field is null, a
+    quoted empty text is an empty text.
     """
-    text = read_csv_text(spark, path)
+    parts = [_bound(read_csv_text(spark, files, multi_line), schema) for files in files_by_header(spark, path)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _bound(text: DataFrame, schema: StructType) -> DataFrame:
     by_name = {c.strip().lower(): c for c in text.columns}
     cols = []
     for f in schema.fields:
         src = by_name.get(f.name.lower())
-        if src is None:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        else:
-            value = F.nullif(F.col(f"`{src}`"), F.lit(""))
-            cols.append(typed_value(value, f.dataType).cast(f.dataType).alias(f.name))
+        value = F.lit(None) if src is None else typed_value(F.col(f"`{src}`"), f.dataType)
+        cols.append(value.cast(f.dataType).alias(f.name))
     return text.select(*cols)
 
 
-def with_arrival_order(df: DataFrame, column: str = "_arrival") -> DataFrame:
-    """``df`` with ``column`` numbering its rows 0, 1, 2, ... in stored order, without gaps.
+def read_in_arrival_order(spark: SparkSession, root: str, kind: str, *columns: str) -> DataFrame:
+    """Columns of a dataset with each row's place in its table: file and row.
 
-    For a table kept as one file written in arrival order, this is the arrival order.
-    Within a partition the offset comes from ``monotonically_increasing_id``; the
-    partitions' row counts (one small row per partition) give each partition's start.
+    ``file`` orders the table's files by modification time, then name; ``row`` is the row's
+    position in its file. Both come from the scan itself, so nothing is counted.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_offset", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
-    )
-    counts = sorted((r["_pid"], r["count"]) for r in tagged.groupBy("_pid").count().collect())
-    starts, total = {}, 0
-    for pid, n in counts:
-        starts[pid] = total
-        total += n
-    start = F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]) if starts else F.create_map()
-    return tagged.withColumn(column, start[F.col("_pid")] + F.col("_offset")).drop("_pid", "_offset")
+    table = read_table(spark, root, TABLE_NAMES[kind])
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_name")
+    return table.select(*columns, file.alias("file"), F.col("_metadata.row_index").alias("row"))

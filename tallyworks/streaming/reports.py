@@ -54,6 +54,15 @@ def file_stream(
     return reader.load(folder)
 
 
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows appended to the Parquet table at ``path``.
+
+    Streams read folders. The last letter as a pattern lets ``path`` be one file as well as a
+    folder of part files.
+    """
+    return file_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files_per_trigger=max_files_per_trigger)
+
+
 def start_grouped_stream(
     aggregated: DataFrame,
     out: str,

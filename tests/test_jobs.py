@@ -120,7 +120,7 @@ def test_conform_refuses_rows_the_table_would_refuse(spark, row):
     tables = ParquetResultTables(fresh())
     with pytest.raises(ValueError):
         tables.replace_rows(df, "movies_metadata")
-    assert not os.path.exists(tables.location("movies_metadata"))
+    assert tables.location(spark, "movies_metadata") is None
 
 
 def test_conform_sales_total_range(spark):
