@@ -46,12 +46,16 @@ def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_csv_typed(spark, path, DATASETS[kind])
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+#: Stands for a quoted empty text while CSV is read, as Spark takes both kinds of nothing for null.
+EMPTY_TEXT = "\x00"
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False, empty: str = "") -> DataFrame:
     """A CSV file with a header, all columns as strings, values kept exactly (no trimming).
 
     No inference pass: types are applied afterwards by name. ``multi_line`` reads quoted
     values that contain line breaks; it stops Spark from splitting a file across tasks, so
-    it is off unless the data needs it.
+    it is off unless the data needs it. ``empty`` is what a quoted empty value reads as.
     """
     return (
         spark.read.option("header", True)
@@ -60,6 +64,7 @@ def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool =
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", multi_line)
+        .option("emptyValue", empty)
         .option("recursiveFileLookup", True)
         .csv(path)
     )
@@ -92,7 +97,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_lin
     becomes null and the row is kept); no inference pass runs. An empty field is null, a
     quoted empty text is an empty text.
     """
-    parts = [_bound(read_csv_text(spark, files, multi_line), schema) for files in files_by_header(spark, path)]
+    parts = [_bound(read_csv_text(spark, files, multi_line, EMPTY_TEXT), schema) for files in files_by_header(spark, path)]
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -106,7 +111,8 @@ def _bound(text: DataFrame, schema: StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         src = by_name.get(f.name.lower())
-        value = F.lit(None) if src is None else typed_value(F.col(f"`{src}`"), f.dataType)
+        text_value = F.lit(None) if src is None else F.when(F.col(f"`{src}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{src}`"))
+        value = typed_value(text_value.cast("string"), f.dataType)
         cols.append(value.cast(f.dataType).alias(f.name))
     return text.select(*cols)
 

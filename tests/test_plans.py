@@ -21,6 +21,7 @@ PURE_PLANS = [
     Q.approx_daily_active_users, Q.weekly_active_users, Q.hourly_summary, Q.endpoint_stats, Q.log_totals,
     Q.hourly_endpoint_errors, Q.approx_response_percentiles, Q.request_line_series, Q.sql_over_views,
     Q.table_row_counts, Q.report_consistency_check, Q.late_arrivals, Q.dataset_inventory, Q.dataset_row_counts,
+    Q.customer_activity, Q.purchase_attribution, Q.products_bought_together, Q.log_visits,
     Q.parse_uploaded_movies, Q.parse_uploaded_transactions, Q.parse_uploaded_sessions, Q.parse_uploaded_logs,
 ]
 
@@ -68,3 +69,23 @@ def test_aggregations_are_partial_then_final(spark, sf001, plan):
     text = plan_text(plan(spark, sf001))
     assert "partial_" in text
     assert text.count("HashAggregate") >= 2
+
+
+def test_jobs_return_what_they_aggregated(spark, sf001):
+    for job in (Q.sales_report_job, Q.session_report_job, Q.log_report_job, Q.movie_ratings_job):
+        assert sf001 not in plan_text(job(spark, sf001)), job.__name__
+
+
+def test_scans_of_reports_that_compare(spark, sf001):
+    assert plan_text(Q.product_name_variants(spark, sf001)).count("Location: InMemoryFileIndex") == 1
+    assert plan_text(Q.report_consistency_check(spark, sf001)).count("Location: InMemoryFileIndex") <= 7
+
+
+def test_file_text_stays_out_of_name_joins(spark, sf001):
+    from tallyworks.sources import store as ST
+
+    files, uploads = Q.dataset_files(spark, sf001), Q.uploads(spark, sf001)
+    for schema in read_schemas(plan_text(ST.upload_outcomes(uploads, files))):
+        assert "content" not in schema
+    joined = plan_text(ST.resolve_dataset_files(files)).split("SortMergeJoin")[-1].split("BroadcastHashJoin")[-1]
+    assert "content#" not in joined.split("Output")[0]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 from conftest import duck, rows_of, same_rows, sql_rows
 
+from tallyworks.operators import customers as B
 from tallyworks.operators import logs as L
 from tallyworks.operators import movies as M
 from tallyworks.operators import sales as S
@@ -16,6 +17,7 @@ from tallyworks.operators import series_sql as G
 from tallyworks.operators import sessions as U
 from tallyworks.operators import tables as T
 from tallyworks.plans import over_tables as Q
+from tallyworks.plans import purchases as P
 from tallyworks.sources import store as ST
 
 # (plan, equivalent SQL, whether the order is part of the result)
@@ -56,6 +58,12 @@ CASES = {
     "sql_over_views": (Q.sql_over_views, Q.VIEWS_OVERVIEW_SQL, False),
     "dataset_inventory": (Q.dataset_inventory, ST.DATASET_INVENTORY_SQL, False),
     "dataset_row_counts": (Q.dataset_row_counts, ST.DATASET_ROW_COUNTS_SQL, False),
+    "customer_activity": (Q.customer_activity, B.CUSTOMER_ACTIVITY_SQL, False),
+    "purchase_attribution": (Q.purchase_attribution, B.PURCHASE_ATTRIBUTION_SQL, False),
+    "products_bought_together": (Q.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "log_visits": (Q.log_visits, B.LOG_VISITS_SQL, False),
+    "clean_purchases_job": (Q.clean_purchases_job, P.CLEAN_PURCHASES_SQL, False),
+    "movie_ratings_job": (Q.movie_ratings_job, M.MOVIE_RATINGS_SQL, True),
 }
 
 

@@ -127,3 +127,15 @@ def test_dedup_within_a_delay_bounds_state_and_keeps_distinct_rows(spark, odd):
         spark, R.file_stream(spark, source, LOGS), os.path.join(work, "rows"), os.path.join(work, "cp"), within="7 days"
     )
     assert same_rows(rows_of(got), rows_of(logs.distinct()))
+
+
+def test_a_stored_table_streams_as_a_file_and_as_a_folder(spark, odd):
+    """And a stream given the same progress folder goes on where it stopped."""
+    root = tempfile.mkdtemp(prefix="stream-table-")
+    logs = spark.read.parquet(f"{odd}/access_logs.parquet")
+    logs.repartition(3).write.parquet(f"{root}/access_logs.parquet")
+    want = rows_of(Q.hourly_stats_stream(spark, odd))
+    assert want and same_rows(rows_of(Q.hourly_stats_stream(spark, root, f"{root}/progress")), want)
+    logs.limit(100).write.mode("append").parquet(f"{root}/access_logs.parquet")
+    resumed = Q.hourly_stats_stream(spark, root, f"{root}/progress")
+    assert resumed.agg({"request_count": "sum"}).first()[0] == logs.where("log_id IS NOT NULL").count() + logs.limit(100).where("log_id IS NOT NULL").count()
