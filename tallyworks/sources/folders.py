@@ -5,7 +5,7 @@ reading a named dataset from the first store that has it, and landing an uploade
 A dataset is a top-level entry of a store folder: a ``.csv`` file, or a folder of CSV part
 files written by Spark under a ``.csv`` name; parts roll up to their dataset.
 
-Files are read with Spark's ``binaryFile`` source, which lists folders in parallel; it does
+Folders are listed with Spark's ``binaryFile`` source, in parallel; it does
 not return zero-byte files, so an empty file is not listed here (the table-backed store
 lists it with size 0).
 """
@@ -17,10 +17,9 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.csv_text import data_row_count
 from tallyworks.sources.tables import read_csv_text
 
 CSV_SUFFIX = ".csv"
@@ -33,38 +32,33 @@ def qualified(root: str) -> str:
     return "file:" + os.path.abspath(root).rstrip("/")
 
 
-def folder_files(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
-    """Every file under each named store folder: store, file_name (the dataset: the first
-    path entry below the folder), path, size in bytes, modified_at and content as text."""
-    parts = []
-    for store, root in roots.items():
-        base = qualified(root)
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-        name = F.regexp_extract("path", "^" + re.escape(base) + "/([^/]+)", 1)
-        parts.append(
-            files.select(
-                F.lit(store).alias("store"),
-                name.alias("file_name"),
-                "path",
-                F.col("length").alias("size"),
-                F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-                F.decode("content", "UTF-8").alias("content"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _dataset_name(path: str, root: str) -> Column:
+    """The first path entry below the store folder ``root``."""
+    plain = F.regexp_replace(path, "^file:/+", "file:/")
+    return F.regexp_extract(plain, "^" + re.escape(qualified(root)) + "/([^/]+)", 1)
 
 
 def folder_inventory(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
     """One row per CSV dataset per store: name, source, size (bytes of all its files) and
-    records (data rows, each part's header excluded)."""
-    files = folder_files(spark, roots).filter(F.col("file_name").endswith(CSV_SUFFIX))
-    return files.groupBy(F.col("file_name").alias("name"), F.col("store").alias("source")).agg(
-        F.sum("size").cast("long").alias("size"),
-        F.sum(data_row_count(F.col("content"))).cast("long").alias("records"),
-    )
+    records (data rows, each part's header excluded).
+
+    Sizes come from the listing and rows from a scan of lines, so no file is held whole.
+    """
+    parts = []
+    for store, root in roots.items():
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        listed = listed.select(_dataset_name("path", root).alias("name"), F.col("length").alias("size"), F.lit(0).cast("long").alias("records"))
+        lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+        lines = lines.select(F.input_file_name().alias("file"), "value").where("NOT value IN ('', '\r')").groupBy("file").count()
+        rows = lines.select(F.url_decode("file").alias("path"), (F.col("count") - 1).alias("records")).select(
+            _dataset_name("path", root).alias("name"), F.lit(0).cast("long").alias("size"), "records"
+        )
+        parts.append(listed.unionByName(rows).select(F.lit(store).alias("source"), "name", "size", "records"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    found = found.filter(F.col("name").endswith(CSV_SUFFIX)).groupBy("name", "source")
+    return found.agg(F.sum("size").alias("size"), F.sum("records").alias("records"))
 
 
 def read_with_fallback(
@@ -94,19 +88,15 @@ def read_with_fallback(
 def ingest_csv(spark: SparkSession, src: str, root: str, name: str) -> str:
     """Land the CSV file at ``src`` in the store folder ``root`` as dataset ``name``.
 
-    Only '.csv' names are accepted; an existing dataset is never overwritten. Values are
-    copied as text, without trimming, and written as CSV parts with a header.
+    Only '.csv' names are accepted; an existing dataset is never overwritten. Lines are
+    copied as they are, those of each source file into one file.
     """
     if not name or not name.endswith(CSV_SUFFIX) or "/" in name:
         raise ValueError(f"not a CSV dataset name: {name!r}")
     target = f"{root.rstrip('/')}/{name}"
-    rows = read_csv_text(spark, src)
-    (
-        rows.write.mode("errorifexists")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(target)
-    )
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(src)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = lines.select("value", F.xxhash64(F.input_file_name()).alias("part"), place.alias("place"))
+    lines = lines.repartition("part").sortWithinPartitions("part", "place").select("value", "part")
+    lines.write.mode("errorifexists").option("lineSep", "\n").partitionBy("part").text(target)
     return target
