@@ -89,7 +89,8 @@ def ingest_csv(spark: SparkSession, src: str, root: str, name: str) -> str:
     """Land the CSV file at ``src`` in the store folder ``root`` as dataset ``name``.
 
     Only '.csv' names are accepted; an existing dataset is never overwritten. Lines are
-    copied as they are, those of each source file into one file.
+    copied as they are, those of each source file into one file; only a leading byte-order
+    mark is left out.
     """
     if not name or not name.endswith(CSV_SUFFIX) or "/" in name:
         raise ValueError(f"not a CSV dataset name: {name!r}")

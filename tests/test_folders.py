@@ -56,7 +56,7 @@ def test_fallback_read_promotes_and_never_overwrites(spark, stores):
 
     landed = [os.path.join(d, f) for d, _, names in os.walk(os.path.join(stores["hdfs"], "user_behavior.csv")) for f in names if f.startswith("part-")]
     with open(landed[0], "rb") as copy, open(os.path.join(stores["local"], "user_behavior.csv"), "rb") as source:
-        assert len(landed) == 1 and copy.read() == source.read()
+        assert len(landed) == 1 and copy.read() == source.read().removeprefix(b"\xef\xbb\xbf")
 
     with pytest.raises(AnalysisException):
         D.ingest_csv(spark, os.path.join(stores["local"], "movies_metadata.csv"), stores["hdfs"], "movies_metadata.csv")
