@@ -376,6 +376,11 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
     return B.products_bought_together(transactions(spark, root))
 
 
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every customer, from what buyers of the same products bought."""
+    return B.recommend_products(transactions(spark, root))
+
+
 def log_visits(spark: SparkSession, root: str) -> DataFrame:
     """Visits of each client address, rebuilt from its requests."""
     return B.log_visits(logs(spark, root))
