@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.components import components
-from tallyworks.llm.hashing import mix, shingle_sets
+from tallyworks.llm.hashing import few_rows, mix, shingle_sets
 from tallyworks.workspace import stage
 
 #: Small sets have at most this many shingles, wherever the cheapest boundary lies.
@@ -103,7 +103,7 @@ def _table(columns: dict[str, object], schema: str) -> pa.RecordBatch:
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end the task's shingle counts by cell."""
     cells = np.zeros(CELLS, np.uint32)
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = shingle_sets(_texts(batch), width)
         for s in sets:
             if len(s):
@@ -160,7 +160,7 @@ def frequent_cells(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _postings(batches: Iterator[pa.RecordBatch], width: int, percent: int, least: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each set's first shingles, rare ones first; sets met before in this task are skipped."""
     met: set[int] = set()
-    for batch in batches:
+    for batch in few_rows(batches):
         tokens, owners, sizes = [], [], []
         for s in shingle_sets(_texts(batch), width):
             if len(s) < max(1, least) or (digest := _digest(s)) in met:
@@ -310,7 +310,7 @@ def _spanning(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         sets = shingle_sets(_texts(batch), width)
         yield _table({"digest": [_digest(s) for s in sets], "elements": [s.tobytes() for s in sets]}, "digest long, elements binary")
 

@@ -24,6 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.hashing import few_rows
 from tallyworks.workspace import stage
 
 #: How byte-level BPE splits a text before merging.
@@ -57,7 +58,7 @@ def encode(vocabulary: str, text: str) -> list[int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, size: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             ids = np.array([*encode(vocabulary, text or ""), end_id], "<u4")

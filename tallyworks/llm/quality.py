@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hashing import SPACED, word_hashes
+from tallyworks.llm.hashing import SPACED, few_rows, word_hashes
 from tallyworks.workspace import stage
 
 ROUNDS = 3
@@ -54,7 +54,7 @@ def text_measures(texts: list[bytes]) -> np.ndarray:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         shares = text_measures([t or b"" for t in batch.column("text").to_pylist()])
         levels = np.minimum(LEVELS - 1, (np.sqrt(shares) * LEVELS).astype(np.int32)) + LEVELS * np.arange(len(MEASURES), dtype=np.int32)
         content = pa.array(list(levels), pa.list_(pa.int32()))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hashing import ALPHANUMERIC, word_hashes
+from tallyworks.llm.hashing import ALPHANUMERIC, few_rows, word_hashes
 
 #: At most this many labelled documents are used to fit the scorer.
 LABELLED_ROWS = 60_000
@@ -56,7 +56,7 @@ def _forms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean documents of a batch have each form."""
-    for batch in batches:
+    for batch in few_rows(batches, 2048):
         forms, counts = _forms([t or b"" for t in batch.column("text").to_pylist()])
         toxic = batch.column("toxic").to_numpy()
         ends = np.cumsum(counts)
@@ -105,7 +105,7 @@ _SEGMENTS = "doc_id long, doc_key long, toxic int, n_words long, starts array<in
 
 
 def _segmented(batches: Iterator[pa.RecordBatch], known: np.ndarray, scores: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in few_rows(batches):
         forms, counts = _forms([t or b"" for t in batch.column("text").to_pylist()])
         each = _word_scores(forms, known, scores)
         segments = [maximal_segments(each[end - count : end]) for end, count in zip(np.cumsum(counts), counts)]
