@@ -1,6 +1,7 @@
 """The whole pipeline over small tables. All documents are made up."""
 
 import os
+import random
 
 import corpus_pipeline as P
 import pytest
@@ -10,7 +11,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, do
 
 
 def sentence(k, n=30):
-    return " ".join(f"word{(k * 7919 + j * 104729) % 9973}" for j in range(n))
+    rng = random.Random(k)
+    return " ".join(f"word{rng.randrange(10_000)}" for _ in range(n))
 
 
 def ids_of(rows):
