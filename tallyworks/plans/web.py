@@ -140,9 +140,9 @@ def _publish(store: DatasetStore, name: str, spec: WebReport, source: str, out:
     }
 
 
-def process_all(spark: SparkSession, store: DatasetStore, out: str, tables, parallelism: int = 4) -> DataFrame:
-    """Process every dataset name that has a report and is present in a store; one
-    summary row per name.
+def process_each(store: DatasetStore, out: str, tables, parallelism: int = 4) -> list[dict]:
+    """Process every dataset name that has a report and is present in a store; what
+    :func:`process_dataset` returns for each, sample included, in the order of names.
 
     One listing finds the names and their stores, and every fallback-only file is promoted
     in one landing write. The requests then run concurrently (up to ``parallelism`` at a
@@ -162,6 +162,11 @@ def process_all(spark: SparkSession, store: DatasetStore, out: str, tables, para
             name: pool.submit(_publish, store, name, spec, source, out, tables)
             for name, (spec, source) in sorted(plans.items())
         }
-        results = [futures[name].result() for name in sorted(futures)]
+        return [futures[name].result() for name in sorted(futures)]
+
+
+def process_all(spark: SparkSession, store: DatasetStore, out: str, tables, parallelism: int = 4) -> DataFrame:
+    """:func:`process_each` as a table: one summary row per name, without the samples."""
+    results = process_each(store, out, tables, parallelism)
     rows = [tuple(result[f.name] for f in SUMMARY_SCHEMA.fields) for result in results]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
