@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.packing import encoding
 
 MARKS = ("<turn>", "<says>", "</turn>")
@@ -81,7 +82,7 @@ def format_turns(conversations: DataFrame, vocabulary: str) -> DataFrame:
     roles and texts count as empty. The reserved ids are the three after the vocabulary's last.
     """
     read = conversations.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
-    return read.mapInArrow(partial(_formatted, vocabulary=vocabulary), _TURNS)
+    return map_batches(read, partial(_formatted, vocabulary=vocabulary), _TURNS)
 
 
 def read_turn(ids: np.ndarray, loss: np.ndarray, vocabulary: str) -> tuple[str, str, str, int]:
@@ -136,4 +137,4 @@ def conversation_digests(formatted: DataFrame, vocabulary: str) -> DataFrame:
     numbers are taken in the order of their ids. A conversation of any length is read as a stream.
     """
     ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "ids")
-    return ordered.mapInArrow(partial(_digested, vocabulary=vocabulary), _DIGESTS)
+    return map_batches(ordered, partial(_digested, vocabulary=vocabulary), _DIGESTS)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 PLACES = 32
@@ -121,13 +120,6 @@ def _slices(text: bytes, inside: np.ndarray) -> Iterator[bytes]:
     yield text[start:]
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, so that what is made of their texts stays small too."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` spaced words, as sorted 64-bit hashes.
 

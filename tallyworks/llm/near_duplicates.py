@@ -27,8 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.llm.components import components
-from tallyworks.llm.hashing import few_rows, mix, shingle_sets
+from tallyworks.llm.hashing import mix, shingle_sets
 from tallyworks.workspace import stage
 
 #: Small sets have at most this many shingles, wherever the cheapest boundary lies.
@@ -41,7 +42,7 @@ SLICES = 64
 LONG_LIST = 128
 BLOCK = 512
 
-_SUMMARY = "doc_id long, doc_key long, text_key long, n_shingles long, digest long, outline binary, elements binary, slice int, counts binary"
+_SUMMARY = "doc_id long, doc_key long, n_shingles long, digest long, outline binary, elements binary, slice int, counts binary"
 
 
 def required_overlap(n: int, m: int, percent: int) -> int:
@@ -103,7 +104,7 @@ def _table(columns: dict[str, object], schema: str) -> pa.RecordBatch:
 def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and at the end the task's shingle counts by cell."""
     cells = np.zeros(CELLS, np.uint32)
-    for batch in few_rows(batches):
+    for batch in batches:
         sets = shingle_sets(_texts(batch), width)
         for s in sets:
             if len(s):
@@ -113,7 +114,6 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             {
                 "doc_id": batch.column("doc_id"),
                 "doc_key": batch.column("doc_key"),
-                "text_key": batch.column("text_key"),
                 "n_shingles": [len(s) for s in sets],
                 "digest": [_digest(s) for s in sets],
                 "outline": [_outline(s).tobytes() for s in sets],
@@ -126,7 +126,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     if cells.any():
         none = [None] * SLICES
         yield _table(
-            dict.fromkeys(("doc_id", "doc_key", "text_key", "n_shingles", "digest", "outline", "elements"), none)
+            dict.fromkeys(("doc_id", "doc_key", "n_shingles", "digest", "outline", "elements"), none)
             | {"slice": list(range(SLICES)), "counts": [c.tobytes() for c in np.split(cells, SLICES)]},
             _SUMMARY,
         )
@@ -147,7 +147,8 @@ def frequent_cells(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     They only decide the order of shingles, which no result depends on.
     """
-    parts = summaries.where("slice IS NOT NULL").select("slice", "counts").repartition("slice").mapInArrow(_summed, "slice int, counts binary")
+    parts = summaries.where("slice IS NOT NULL").select("slice", "counts").repartition("slice")
+    parts = map_batches(parts, _summed, "slice int, counts binary")
     counts = np.zeros((SLICES, CELLS // SLICES), np.int64)
     for k, part in parts.collect():
         counts[k] += np.frombuffer(part, np.int64)
@@ -160,7 +161,7 @@ def frequent_cells(summaries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _postings(batches: Iterator[pa.RecordBatch], width: int, percent: int, least: int, cells: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Each set's first shingles, rare ones first; sets met before in this task are skipped."""
     met: set[int] = set()
-    for batch in few_rows(batches):
+    for batch in batches:
         tokens, owners, sizes = [], [], []
         for s in shingle_sets(_texts(batch), width):
             if len(s) < max(1, least) or (digest := _digest(s)) in met:
@@ -200,7 +201,7 @@ def _subsets(batches: Iterator[pa.RecordBatch], boundary: int, percent: int) ->
 def _small_links(classes: DataFrame, boundary: int, percent: int) -> DataFrame:
     """Links among small sets: whoever lists a subset links with a set of the pair's smaller size."""
     listed = classes.where(F.col("n_shingles").between(1, boundary)).select("digest", "elements")
-    listed = listed.mapInArrow(partial(_subsets, boundary=boundary, percent=percent), "key long, digest long, lead long")
+    listed = map_batches(listed, partial(_subsets, boundary=boundary, percent=percent), "key long, digest long, lead long")
     leads = listed.groupBy("key").agg(F.min("lead").alias("lead"), F.min("digest").alias("least"), F.max("digest").alias("most"))
     leads = leads.where("lead IS NOT NULL AND least < most").select("key", F.col("lead").alias("a"))
     return listed.select("key", F.col("digest").alias("b")).join(leads, "key").where("a <> b").select("a", "b").distinct()
@@ -310,7 +311,7 @@ def _spanning(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches):
+    for batch in batches:
         sets = shingle_sets(_texts(batch), width)
         yield _table({"digest": [_digest(s) for s in sets], "elements": [s.tobytes() for s in sets]}, "digest long, elements binary")
 
@@ -335,7 +336,7 @@ def _large_links(texts: DataFrame, classes: DataFrame, summaries: DataFrame, bou
     spark = texts.sparkSession
     cells, counts = frequent_cells(summaries)
     least = -(-percent * (boundary + 1) // 100)
-    postings = texts.mapInArrow(partial(_postings, width=width, percent=percent, least=least, cells=cells, counts=counts), "token long, digest long, n long")
+    postings = map_batches(texts, partial(_postings, width=width, percent=percent, least=least, cells=cells, counts=counts), "token long, digest long, n long")
     # One exchange by token serves the removal of repeated postings and the measuring of lists.
     lists = (
         postings.repartition("token")
@@ -348,7 +349,7 @@ def _large_links(texts: DataFrame, classes: DataFrame, summaries: DataFrame, bou
     chosen = lists.groupBy("length", "content").agg(F.min("token").alias("token")).select("token")
     lists = lists.join(chosen, "token").join(classes.select("digest", "outline"), "digest")
     short = _by_token(lists.where(f"length <= {LONG_LIST}").select("token", "digest", "n", "outline"))
-    pairs = stage(spark, short.mapInArrow(partial(_scan, percent=percent), "a long, b long").distinct(), "possible-links")
+    pairs = stage(spark, map_batches(short, partial(_scan, percent=percent), "a long, b long").distinct(), "possible-links")
     blocks = (
         lists.where(f"length > {LONG_LIST}")
         .withColumn("blocks", F.expr(f"CAST(ceil(length / {BLOCK}) AS INT)"))
@@ -356,14 +357,16 @@ def _large_links(texts: DataFrame, classes: DataFrame, summaries: DataFrame, bou
         .withColumn("other", F.explode(F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE filter(sequence(0, blocks - 1), x -> x <> own) END")))
         .select(F.expr("xxhash64(token, least(own, other), greatest(own, other))").alias("token"), "digest", "n", "outline")
     )
-    members = stage(spark, _by_token(blocks).mapInArrow(partial(_members, percent=percent), "token long, digest long"), "possible-members")
+    members = stage(spark, map_batches(_by_token(blocks), partial(_members, percent=percent), "token long, digest long"), "possible-members")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).unionByName(members.select("digest")).distinct()
-    keys = wanted.join(classes.select("digest", "text_key"), "digest").select("text_key").distinct()
-    sets = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text")
-    sets = stage(spark, sets.mapInArrow(partial(_whole_sets, width=width), "digest long, elements binary").dropDuplicates(["digest"]), "compared-sets")
+    # The whole set of a class comes from one document of it.
+    keys = wanted.join(classes.select("digest", "doc_key"), "digest").select("doc_key")
+    sets = texts.join(keys, "doc_key", "left_semi").select("text")
+    sets = stage(spark, map_batches(sets, partial(_whole_sets, width=width), "digest long, elements binary").dropDuplicates(["digest"]), "compared-sets")
     compared = pairs.join(sets.withColumnRenamed("digest", "a"), "a").join(sets.select(F.col("digest").alias("b"), F.col("elements").alias("others")), "b")
-    linked = compared.select("a", "b", "elements", "others").mapInArrow(partial(_same, percent=percent), "a long, b long")
-    spanning = _by_token(members.join(sets, "digest").select("token", "digest", "elements")).mapInArrow(partial(_spanning, percent=percent), "a long, b long")
+    linked = map_batches(compared.select("a", "b", "elements", "others"), partial(_same, percent=percent), "a long, b long")
+    members = _by_token(members.join(sets, "digest").select("token", "digest", "elements"))
+    spanning = map_batches(members, partial(_spanning, percent=percent), "a long, b long")
     return linked.unionByName(spanning)
 
 
@@ -383,13 +386,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Sets are told apart by 64-bit digests of 64-bit shingle hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
-    summaries = stage(spark, texts.mapInArrow(partial(_summaries, width=width), _SUMMARY), "shingle-summaries")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("binary"))
+    summaries = stage(spark, map_batches(texts, partial(_summaries, width=width), _SUMMARY), "shingle-summaries")
     rows = summaries.where("slice IS NULL")
     classes = (
         rows.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(*(F.min(c).alias(c) for c in ("doc_id", "text_key", "n_shingles")), F.min_by("outline", "text_key").alias("outline"), F.min_by("elements", "text_key").alias("elements"))
+        .agg(*(F.min(c).alias(c) for c in ("doc_id", "doc_key", "n_shingles")), F.min_by("outline", "doc_key").alias("outline"), F.min_by("elements", "doc_key").alias("elements"))
     )
     classes = stage(spark, classes, "shingle-classes")
     sizes = dict(classes.where(f"n_shingles <= {MOST_SMALL}").groupBy("n_shingles").count().collect())

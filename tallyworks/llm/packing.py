@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hashing import few_rows
+from tallyworks.llm.batches import map_batches
 from tallyworks.workspace import stage
 
 #: How byte-level BPE splits a text before merging.
@@ -58,7 +58,7 @@ def encode(vocabulary: str, text: str) -> list[int]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, size: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches):
+    for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             ids = np.array([*encode(vocabulary, text or ""), end_id], "<u4")
@@ -80,7 +80,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int = 1, size: int =
     form, or null unless ``keep_ids``. A null text counts as empty.
     """
     read = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return read.mapInArrow(partial(_pieces, vocabulary=vocabulary, end_id=end_id, size=size, keep_ids=keep_ids), _PIECES)
+    return map_batches(read, partial(_pieces, vocabulary=vocabulary, end_id=end_id, size=size, keep_ids=keep_ids), _PIECES)
 
 
 def pack_group(needs: np.ndarray, limits: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:

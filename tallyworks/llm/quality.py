@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hashing import SPACED, few_rows, word_hashes
+from tallyworks.llm.batches import map_batches
+from tallyworks.llm.hashing import SPACED, word_hashes
 from tallyworks.workspace import stage
 
 ROUNDS = 3
@@ -54,7 +55,7 @@ def text_measures(texts: list[bytes]) -> np.ndarray:
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches):
+    for batch in batches:
         shares = text_measures([t or b"" for t in batch.column("text").to_pylist()])
         levels = np.minimum(LEVELS - 1, (np.sqrt(shares) * LEVELS).astype(np.int32)) + LEVELS * np.arange(len(MEASURES), dtype=np.int32)
         content = pa.array(list(levels), pa.list_(pa.int32()))
@@ -185,13 +186,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, page_columns: list[Column
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").cast("int").alias("quality"))
     page = F.array(*(F.pmod(F.xxhash64(F.lit(k), c.cast("string")), F.lit(PAGE_FEATURES)).cast("int") for k, c in enumerate(page_columns)))
     described = docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("int").alias("quality"), F.pmod(F.xxhash64("doc_id"), F.lit(4)).cast("int").alias("part"), F.col("text").cast("binary"), page.alias("page"))
-    features = described.mapInArrow(_described, _FEATURES).drop("quality").join(known, "doc_id", "left")
+    features = map_batches(described, _described, _FEATURES).drop("quality").join(known, "doc_id", "left")
     features = stage(spark, features.select("doc_id", "quality", "part", "content", "page"), "document-features")
     views = Views()
     for _ in range(rounds):
-        views.counts = _summed(features.mapInArrow(partial(_taught, views=views), _COUNTED), (_SIZES[0] + 1, _SIZES[1] + 1))
-        held = _summed(features.mapInArrow(partial(_held, views=views), _COUNTED), (BINS, BINS))
+        views.counts = _summed(map_batches(features, partial(_taught, views=views), _COUNTED), (_SIZES[0] + 1, _SIZES[1] + 1))
+        held = _summed(map_batches(features, partial(_held, views=views), _COUNTED), (BINS, BINS))
         views.curves = [_curve(bins) for bins in held]
         good, bad = held[0][1].sum(), held[0][0].sum()
         views.prior = float(np.log((good + 1) / (bad + 1)))
-    return features.mapInArrow(partial(_judged, views=views), _SCORES)
+    return map_batches(features, partial(_judged, views=views), _SCORES)

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.hashing import ALPHANUMERIC, few_rows, word_hashes
+from tallyworks.llm.batches import map_batches
+from tallyworks.llm.hashing import ALPHANUMERIC, word_hashes
 
 #: At most this many labelled documents are used to fit the scorer.
 LABELLED_ROWS = 60_000
@@ -56,7 +57,7 @@ def _forms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean documents of a batch have each form."""
-    for batch in few_rows(batches, 2048):
+    for batch in batches:
         forms, counts = _forms([t or b"" for t in batch.column("text").to_pylist()])
         toxic = batch.column("toxic").to_numpy()
         ends = np.cumsum(counts)
@@ -105,7 +106,7 @@ _SEGMENTS = "doc_id long, doc_key long, toxic int, n_words long, starts array<in
 
 
 def _segmented(batches: Iterator[pa.RecordBatch], known: np.ndarray, scores: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in few_rows(batches):
+    for batch in batches:
         forms, counts = _forms([t or b"" for t in batch.column("text").to_pylist()])
         each = _word_scores(forms, known, scores)
         segments = [maximal_segments(each[end - count : end]) for end, count in zip(np.cumsum(counts), counts)]
@@ -151,7 +152,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED
     sizes = dict(chosen.where("pmod(deal, 4) < 2").groupBy("toxic").count().collect())
     toxic_docs, clean_docs = sizes.get(1, 0), sizes.get(0, 0)
     forms = (
-        learned.mapInArrow(_counted, "form long, toxic long, documents long")
+        map_batches(learned, _counted, "form long, toxic long, documents long")
         .groupBy("form")
         .agg(F.expr("sum(documents * toxic) AS a"), F.expr("sum(documents * (1 - toxic)) AS b"))
         .where(f"a >= {LEAST_DOCUMENTS} AND a * {max(1, clean_docs)} > b * {max(1, toxic_docs)}")
@@ -164,7 +165,7 @@ def fit_scorer(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED
     known = forms["form"].to_numpy(np.int64).view(np.uint64)[kept]
     order = np.argsort(known)
     known, scores = known[order], (certain[kept] - WORD_COST)[order]
-    rows = held.mapInArrow(partial(_segmented, known=known, scores=scores), _SEGMENTS).select("toxic", "n_words", "scores").toPandas()
+    rows = map_batches(held, partial(_segmented, known=known, scores=scores), _SEGMENTS).select("toxic", "n_words", "scores").toPandas()
     toxic = rows["toxic"].to_numpy(float)
     if not 0 < toxic.sum() < len(toxic):
         share = float(toxic.mean()) if len(toxic) else 0.0
@@ -200,4 +201,4 @@ def toxicity(docs: DataFrame, scorer: Scorer) -> DataFrame:
     clean text of that length has). Null and empty texts have no passages and the lowest score.
     """
     read = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("doc_key"), F.col("text").cast("binary"), F.lit(0).alias("toxic"))
-    return read.mapInArrow(partial(_scored, scorer=scorer), _SCORED)
+    return map_batches(read, partial(_scored, scorer=scorer), _SCORED)

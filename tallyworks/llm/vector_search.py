@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.llm.batches import map_batches
 from tallyworks.workspace import stage
 
 PIVOTS = 32
@@ -33,9 +35,14 @@ _BLOCK = "block long, ids binary, vectors binary, width int, distances binary"
 
 def _packed(batches: Iterator[pa.RecordBatch], pivots: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Blocks of at most BLOCK_ROWS vectors with their distances to the pivots."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BLOCK_ROWS):
-            part = batch.slice(start, BLOCK_ROWS)
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        held += [] if batch is None else [batch]
+        if not held or batch is not None and sum(b.num_rows for b in held) < BLOCK_ROWS:
+            continue
+        table, held = pa.Table.from_batches(held), []
+        for start in range(0, table.num_rows, BLOCK_ROWS):
+            part = table.slice(start, BLOCK_ROWS)
             rows = part.column("vector").to_pylist()
             width = max(map(len, rows))
             vectors = np.zeros((len(rows), width), np.int64)
@@ -118,13 +125,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     width = max(map(len, chosen), default=1)
     corners = np.array([[*v, *[0] * (width - len(v))] for v in chosen], np.int64).reshape(len(chosen), width)
     packed = partial(_packed, pivots=corners)
-    blocks = stage(spark, rows.mapInArrow(packed, _BLOCK), "vector-blocks")
-    asked = stage(spark, asked.coalesce(max(1, -(-asked.count() // BLOCK_ROWS))).mapInArrow(packed, _BLOCK).withColumn("number", F.monotonically_increasing_id()), "query-blocks")
+    blocks = stage(spark, map_batches(rows, packed, _BLOCK), "vector-blocks")
+    asked = map_batches(asked.coalesce(max(1, -(-asked.count() // BLOCK_ROWS))), packed, _BLOCK)
+    asked = stage(spark, asked.withColumn("number", F.monotonically_increasing_id()), "query-blocks")
     numbers = [r[0] for r in asked.select("number").collect()]
     pairs = blocks.withColumn("number", F.explode(F.array(*map(F.lit, numbers)).cast("array<bigint>"))).join(
         asked.select("number", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "width", "distances"))), "number"
     )
     spread = pairs.drop("block").repartition(max(1, blocks.count() * len(numbers)))
-    found = spread.mapInArrow(partial(_searched, k=k), "query_id long, id long, score long")
+    found = map_batches(spread, partial(_searched, k=k), "query_id long, id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
