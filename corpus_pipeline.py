@@ -68,9 +68,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs all documents into training sequences; a row for each piece."""
+    """Packs all documents into training sequences; a row for each piece, with its token ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, vocabulary, keep_ids=False)).drop("ids", "loss_tokens")
+    return pack(token_pieces(docs, vocabulary)).drop("loss_tokens")
 
 
 STAGES = [

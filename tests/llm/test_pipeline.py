@@ -4,8 +4,11 @@ import os
 import random
 
 import corpus_pipeline as P
+import numpy as np
 import pytest
 
+from tallyworks.llm.packing import encoding
+
 pytestmark = pytest.mark.skipif(not os.path.exists(os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")), reason="TOKENIZER_DIR has no vocabulary")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc_key string"
 
@@ -49,4 +52,10 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
     assert all(r.n_chars == len(r.text) for r in kept["line dedup"] if r.text is not None)
     assert ids["near duplicates"] == [i for i in clean if i not in (501, 502)]
     assert ids["decontamination"] == [i for i in clean if i not in (501, 502, 600)]
-    assert set(ids_of(P.run(spark, folder).collect())) == set(ids["decontamination"])
+    packed = P.run(spark, folder).collect()
+    assert set(ids_of(packed)) == set(ids["decontamination"])
+    vocabulary = encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for row in kept["decontamination"]:
+        pieces = sorted((r.start, r.ids) for r in packed if r.doc_id == row.doc_id)
+        found = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist()
+        assert vocabulary.decode(found[:-1]) == (row.text or "")
