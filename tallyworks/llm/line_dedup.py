@@ -1,9 +1,13 @@
-"""Removing lines that a site repeats on many of its pages.
+"""Removing lines that a site repeats on many of its pages, and passages that pages share.
 
 A line is boilerplate of a site by its share of that site's pages, not by its count over the
 corpus: a notice on every page of a small site goes, a phrase that a thousand sites use once
 stays. Pages with the same whole text count as one, so copies of a page don't turn its own
 lines into boilerplate.
+
+Long lines also count over the pages of all sites together. Unrelated pages agree the less often
+the longer a line is, so the share that is allowed halves with each word. Such a passage is text
+of its own, not boilerplate, so it stays on one page.
 """
 
 from __future__ import annotations
@@ -17,6 +21,15 @@ from tallyworks.workspace import stage
 MOST_PAGES = 0.02
 #: if at least so many pages have it.
 LEAST_PAGES = 5
+#: Lines of more words than this also count over all sites; each further word halves their share.
+SHORT_WORDS = 10
+#: Lines of more words than this are repeated if two pages have them.
+PASSAGE_WORDS = 50
+#: Words are runs without spaces, or single characters of scripts that put no spaces between words.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
+#: Almost plain Latin text needs no pattern: its spaces tell the words.
+_WORDS = f"IF(octet_length(line) > 1.2D * length(line), regexp_count(line, r'{_WORD}'), length(line) - length(replace(line, ' ', '')) + 1)"
 
 
 def _line_keys(text: str) -> str:
@@ -37,22 +50,48 @@ def boilerplate_lines(pages: DataFrame, share: float = MOST_PAGES, least: int =
     return stage(spark, frequent, "boilerplate-lines")
 
 
+def repeated_passages(pages: DataFrame, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
+    """The long lines that each page repeats from another page of any site: page (hash of its text) and passages, an array of line hashes.
+
+    Every such line is left out for one page, where it stays. Lines on fewer than ``least`` pages
+    are not counted between two pages that share over half of their text: those are copies of one
+    another as a whole, and without the lines in common they could not be recognized as such.
+    """
+    spark = pages.sparkSession
+    split = F.expr("array_distinct(transform(split(text, '\\n'), line -> trim(line)))")
+    # Hash and length come before the lines are spread out, so they are taken once a page.
+    lines = pages.select(F.xxhash64("text").alias("page"), F.length("text").alias("size"), split.alias("lines"))
+    lines = lines.select("page", "size", F.explode("lines").alias("line"))
+    lines = lines.selectExpr("page", "size", "xxhash64(line) AS key", "length(line) AS chars", f"{_WORDS} AS words")
+    lines = stage(spark, lines.where(f"words > {SHORT_WORDS}").distinct(), "long-lines")
+    total = lines.select("page").distinct().count()
+    found = lines.groupBy("key").agg(F.count("*").alias("pages"), F.max("words").alias("words"), F.min(F.struct("page", "size")).alias("first"))
+    found = found.where(f"pages >= IF(words > {PASSAGE_WORDS}, 2, {least}) AND pages > {share * total} / pow(2, words - {SHORT_WORDS})")
+    shared = lines.join(found.select("key", "pages", "first"), "key").where("page <> first.page").groupBy("page", "size", "first")
+    shared = shared.agg(F.sum("chars").alias("common"), F.collect_list(F.struct("key", "pages")).alias("found"))
+    counted = f"filter(found, x -> x.pages >= {least} OR common <= greatest(size, first.size) / 2).key"
+    passages = shared.select("page", F.explode(F.expr(counted)).alias("key")).groupBy("page").agg(F.collect_list("key").alias("passages"))
+    return stage(spark, passages, "repeated-passages")
+
+
 def drop_boilerplate(docs: DataFrame, host: Column | str, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
-    """``docs`` without the lines that their site repeats.
+    """``docs`` without the lines that their site repeats, and with repeated passages on one page only.
 
     ``host`` gives the site of a document; documents without one form a site. Returns a row for
     each row of ``docs``: document (all its columns as they were, as a struct), text (without
-    the boilerplate; other lines keep their order and spaces) and dropped_lines.
+    these lines; others keep their order and spaces) and dropped_lines.
 
     Lines are equal if they are so but for spaces at their ends. Blank lines are never dropped.
     A null text stays null; a page of nothing but boilerplate keeps an empty text.
     """
     rows = docs.select(F.struct("*").alias("document"), (F.col(host) if isinstance(host, str) else host).alias("host"), F.col("text").cast("string").alias("text"))
     found = boilerplate_lines(rows, share, least).withColumnRenamed("host", "site")
-    joined = rows.join(found, F.expr("host <=> site"), "left")
-    kept = "filter(split(text, '\\n'), line -> NOT coalesce(array_contains(keys, xxhash64(trim(line))), false))"
+    passages = repeated_passages(rows, share, least)
+    joined = rows.join(passages, F.xxhash64(rows["text"]) == passages["page"], "left").join(found, F.expr("host <=> site"), "left")
+    listed = " OR ".join(f"coalesce(array_contains({keys}, xxhash64(trim(line))), false)" for keys in ("keys", "passages"))
+    kept = f"filter(split(text, '\\n'), line -> NOT ({listed}))"
     return joined.select(
         "document",
-        F.expr(f"IF(keys IS NULL, text, array_join({kept}, '\\n'))").alias("text"),
-        F.expr(f"IF(keys IS NULL OR text IS NULL, 0, size(split(text, '\\n')) - size({kept}))").alias("dropped_lines"),
+        F.expr(f"IF(keys IS NULL AND passages IS NULL, text, array_join({kept}, '\\n'))").alias("text"),
+        F.expr(f"IF(text IS NULL OR keys IS NULL AND passages IS NULL, 0, size(split(text, '\\n')) - size({kept}))").alias("dropped_lines"),
     )
