@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.decontamination import contamination
+from tallyworks.llm.decontamination import WINDOW, benchmark_matches
 from tallyworks.llm.line_dedup import drop_boilerplate
 from tallyworks.llm.near_duplicates import near_duplicate_groups
 from tallyworks.llm.packing import pack, token_pieces
@@ -63,8 +63,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents that have ten consecutive words of a benchmark item."""
-    found = contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(spark, docs, found.where("n_hit > 0"), "contaminated-documents")
+    _, matches = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(spark, docs, matches.where(f"exact AND length >= {WINDOW}"), "contaminated-documents")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

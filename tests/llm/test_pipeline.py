@@ -33,7 +33,7 @@ def folder(spark, tmp_path_factory):
     rows = [(i, t, "en", "site", len(t or ""), "clash") for i, t in docs]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{out}/documents.parquet")
     spark.createDataFrame([(i, int(200 <= i < 300)) for i, _ in docs if i is not None and i < 300], "doc_id long, toxic int").write.parquet(f"{out}/labels.parquet")
-    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{out}/benchmark.parquet")
+    spark.createDataFrame([(1, item), (2, None), (3, sentence(5).split()[0])], "item_id long, text string").write.parquet(f"{out}/benchmark.parquet")
     return out
 
 
