@@ -40,7 +40,7 @@ def _neighbours(array: str, place: str, window: int) -> tuple[str, str]:
 def _anchors(benchmark: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """The places of benchmark items that are the rarest word of some window.
 
-    Returns item_id, need (words that must match in a row), term, before and after.
+    Words that no document has don't count, as they have no postings to look up. Returns item_id, need (words that must match in a row), term, before and after.
     """
     items = benchmark.select("item_id", words("text").alias("terms")).where("size(terms) > 0")
     items = items.select("item_id", "terms", F.xxhash64("item_id", "terms").alias("item_key")).dropDuplicates(["item_key"])
@@ -52,7 +52,8 @@ def _anchors(benchmark: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     before, after = _neighbours("terms", "place", window)
     return (
         items.join(frequencies, "item_key")
-        .withColumn("place", F.explode(F.expr(f"array_distinct(transform({starts}, s -> array_min(slice(found, s + 1, {window})).place))")))
+        .withColumn("place", F.explode(F.expr(f"array_distinct(transform({starts}, s -> array_min(filter(slice(found, s + 1, {window}), x -> x.occurrences > 0)).place))")))
+        .where("place IS NOT NULL")
         .selectExpr("item_id", f"least(size(terms), {window}) AS need", "terms[place] AS term", f"{before} AS before", f"{after} AS after")
     )
 

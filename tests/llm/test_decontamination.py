@@ -61,3 +61,10 @@ def test_near_matches_and_empty_tables(spark):
     assert {(r.item_id, r.exact) for r in matches.collect()} == {(7, False)}
     assert contamination(docs, items.where("item_id = 0")).where("n_hit = 0").count() == 2
     assert contamination(docs.where("doc_id = 0"), items).count() == 0
+
+
+def test_a_near_copy_is_found_around_a_word_that_no_document_has(spark):
+    item = [f"rare{k}" for k in range(15)]
+    docs = spark.createDataFrame([(1, " ".join(["start", *item[:7], "other", *item[8:], "end"])), (2, "start other end")], "doc_id long, text string")
+    _, matches = benchmark_matches(docs, spark.createDataFrame([(5, " ".join(item))], "item_id long, text string"))
+    assert {(r.item_id, r.exact) for r in matches.collect()} == {(5, False)}
