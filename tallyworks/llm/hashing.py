@@ -2,7 +2,7 @@
 
 A word's hash is the wrapped sum of one random 64-bit number for each (byte, place in the
 word), mixed afterwards, so a batch of texts takes a few array operations and no loop over
-words. A-Z count as a-z. Equal words have equal hashes everywhere, since the table of random
+words. Places repeat after PLACES bytes; each such block then has a random factor of its own. A-Z count as a-z. Equal words have equal hashes everywhere, since the table of random
 numbers comes from a fixed seed.
 """
 
@@ -61,7 +61,7 @@ def _words_of_slice(data: bytes, inside: np.ndarray, prefix: int | None) -> tupl
     place = np.arange(len(at)) - np.repeat(first, lengths)
     value = _TABLE[(place % PLACES) * 256 + raw[at]]
     if lengths.max() > PLACES:
-        value = value * (2 * (place // PLACES) + 1).astype(np.uint64)
+        value = value * (mix((place // PLACES).astype(np.uint64)) | np.uint64(1))
     if prefix:
         value = np.where(place < prefix, value, np.uint64(0))
     return mix(np.add.reduceat(value, first)), starts
