@@ -16,16 +16,17 @@ SLICE_BYTES = 1 << 20
 PLACES = 32
 
 
-def _byte_class(delimiters: list[int]) -> np.ndarray:
+def byte_class(delimiters: list[int]) -> np.ndarray:
+    """Which of the 256 bytes belong to words, if ``delimiters`` don't."""
     inside = np.ones(256, bool)
     inside[delimiters] = False
     return inside
 
 
 #: Words are runs of anything but ASCII white space.
-SPACED = _byte_class([32, *range(9, 14)])
+SPACED = byte_class([32, *range(9, 14)])
 #: Words are runs of ASCII letters, digits and any non-ASCII characters.
-ALPHANUMERIC = _byte_class([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
+ALPHANUMERIC = byte_class([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 
 def _place_table() -> np.ndarray:
@@ -46,15 +47,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _words_of_slice(data: bytes, inside: np.ndarray, prefix: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word of ``data``; with ``prefix``, of its first bytes only."""
+def words_of_slice(data: bytes, inside: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of ``data``; with ``prefix``, its first bytes are hashed only."""
     raw = np.frombuffer(data, np.uint8)
     mask = np.zeros(len(raw) + 2, np.int8)
     mask[1:-1] = inside[raw]
     edge = np.diff(mask)
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts
+        return np.zeros(0, np.uint64), starts, ends
     at = np.flatnonzero(mask[1:-1])
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
@@ -64,7 +65,7 @@ def _words_of_slice(data: bytes, inside: np.ndarray, prefix: int | None) -> tupl
         value = value * (mix((place // PLACES).astype(np.uint64)) | np.uint64(1))
     if prefix:
         value = np.where(place < prefix, value, np.uint64(0))
-    return mix(np.add.reduceat(value, first)), starts
+    return mix(np.add.reduceat(value, first)), starts, ends
 
 
 def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +85,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, prefix: int | N
     def flush() -> None:
         nonlocal size
         if gathered:
-            found, starts = _words_of_slice(b"\n".join(gathered), inside, prefix)
+            found, starts, _ = words_of_slice(b"\n".join(gathered), inside, prefix)
             offsets = np.cumsum([0] + [len(g) + 1 for g in gathered[:-1]])
             which = np.searchsorted(offsets, starts, side="right") - 1
             np.add.at(counts, owners, np.bincount(which, minlength=len(gathered)))
@@ -94,7 +95,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, prefix: int | N
             size = 0
 
     for k, text in enumerate(texts):
-        for piece in _slices(text, inside):
+        for piece in slices(text, inside):
             gathered.append(piece)
             owners.append(k)
             size += len(piece)
@@ -104,7 +105,7 @@ def word_hashes(texts: list[bytes], inside: np.ndarray = SPACED, prefix: int | N
     return (np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)), counts
 
 
-def _slices(text: bytes, inside: np.ndarray) -> Iterator[bytes]:
+def slices(text: bytes, inside: np.ndarray) -> Iterator[bytes]:
     """``text`` in parts of about SLICE_BYTES that end between words (one word stays whole)."""
     start = 0
     while len(text) - start > SLICE_BYTES:

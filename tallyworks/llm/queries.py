@@ -7,15 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.clusters import cluster_vectors
+from tallyworks.llm.collocations import collocations
 from tallyworks.llm.decontamination import contamination
 from tallyworks.llm.line_dedup import drop_boilerplate
 from tallyworks.llm.near_duplicates import near_duplicate_groups
 from tallyworks.llm.packing import pack, token_pieces
 from tallyworks.llm.quality import quality_scores
+from tallyworks.llm.secrets import scan_files
 from tallyworks.llm.sharding import mixture_shards
 from tallyworks.llm.toxicity import fit_scorer, toxicity
 from tallyworks.llm.url_filter import Rule, judge_urls, redirect_links
 from tallyworks.llm.vector_search import nearest_vectors
+from tallyworks.workspace import work_dir
 
 #: Which sites and sections of them are taken or left out.
 URL_RULES = (
@@ -65,11 +69,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", (third == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+#: Of a vector with components x: none of them is null or non-finite.
+_FINITE = "embedding IS NOT NULL AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))"
+
+
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
-    finite = "NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('Infinity'))"
     steps = "transform(embedding, x -> floor(256 * CAST(x AS DOUBLE))) AS vector"
-    vectors = _table(spark, folder, "embeddings").where(finite).selectExpr("vec_id AS id", steps)
+    vectors = _table(spark, folder, "embeddings").where(_FINITE).selectExpr("vec_id AS id", steps)
     return nearest_vectors(vectors, vectors.where("id % 50 = 0")).withColumnRenamed("id", "vec_id")
 
 
@@ -96,3 +103,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     page = [F.col("lang"), F.col("source"), F.floor(F.log2(F.greatest(F.col("n_chars"), F.lit(1)).cast("double")))]
     scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), page)
     return scored.withColumn("keep", F.col("score") >= 0.5)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return collocations(_table(spark, folder, "documents"), longest=4, least=30, covered=80, top=2000)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors of 64 components in eight clusters, in steps of 1/1024."""
+    steps = "transform(embedding, x -> floor(1024 * CAST(x AS DOUBLE))) AS vector"
+    vectors = _table(spark, folder, "embeddings").where(f"size(embedding) = 64 AND {_FINITE}").selectExpr("vec_id AS id", steps)
+    return cluster_vectors(vectors, clusters=8, rounds=10, seed=3).withColumnRenamed("id", "vec_id")
+
+
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document. With the ``ledger`` of an earlier run, only texts that are new are scanned."""
+    files = _table(spark, folder, "documents").select("doc_id", "text")
+    found = scan_files(files, ledger or work_dir(spark, "secret-ledger"))
+    base = ("assign", "access", "hex")
+    spans = "array_join(transform({}, x -> concat_ws(':', x.rule, x.start, x.end)), ',')"
+    counts = [F.expr(f"CAST(size(filter(findings, x -> x.rule = '{rule}')) AS LONG) AS n_{rule}") for rule in base]
+    digest = F.sha2(F.expr(spans.format(f"filter(findings, x -> x.rule IN {base})")), 256).alias("base_sha256")
+    return found.select("file.doc_id", *counts, digest, F.expr(spans.format("findings")).alias("spans"))
