@@ -32,7 +32,7 @@ BITS_EACH, MOST_BITS = 16, 1 << 28
 #: Phrases are ranked in so many parts before their first ones are ranked together.
 RANKED_PARTS = 64
 
-_COUNTS = "lang string, words array<long>, key long, word string, count long"
+_COUNTS = "lang string, words array<long>, word string, count long"
 
 
 def _keys(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -43,9 +43,9 @@ def _keys(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(rolled)
 
 
-def _rows(lang: str, words: np.ndarray, keys: np.ndarray, spelled: list[str | None], counts: np.ndarray) -> pa.RecordBatch:
+def _rows(lang: str, words: np.ndarray, spelled: list[str | None], counts: np.ndarray) -> pa.RecordBatch:
     lists = pa.FixedSizeListArray.from_arrays(pa.array(words.view(np.int64).ravel()), words.shape[1]).cast(pa.list_(pa.int64()))
-    columns = [pa.array([lang] * len(keys), pa.string()), lists, pa.array(keys.view(np.int64)), pa.array(spelled, pa.string()), pa.array(counts, pa.int64())]
+    columns = [pa.array([lang] * len(counts), pa.string()), lists, pa.array(spelled, pa.string()), pa.array(counts, pa.int64())]
     return pa.record_batch(columns, names=[f.split()[0] for f in _COUNTS.split(", ")])
 
 
@@ -69,8 +69,8 @@ def _counted(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarra
                 if length == 1:
                     each, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                     spelled = [data[starts[k] : ends[k]].lower().decode() for k in first.tolist()]
-                    yield _rows(lang, each[:, None], _keys(each, 1), spelled, counts)
-                    yield _rows(lang, np.zeros((1, 1), np.uint64), np.zeros(1, np.uint64), [None], np.array([len(hashes)]))
+                    yield _rows(lang, each[:, None], spelled, counts)
+                    yield _rows(lang, np.zeros((1, 1), np.uint64), [None], np.array([len(hashes)]))
                     continue
                 broken = np.cumsum(_BREAK[np.frombuffer(data, np.uint8)])
                 # The last words of the stretch before come along, as phrases may begin there.
@@ -81,17 +81,25 @@ def _counted(batches: Iterator[pa.RecordBatch], length: int, frequent: np.ndarra
                 parts = _keys(hashes, length - 1).view(np.int64) & (64 * len(frequent) - 1)
                 known = (frequent[parts >> 6] >> (parts & 63).astype(np.uint64)) & np.uint64(1) == 1
                 at = np.flatnonzero(known[:-1] & known[1:] & (pieces[length - 1 :] == pieces[: 1 - length]))
-                keys, first, counts = np.unique(_keys(hashes, length)[at], return_index=True, return_counts=True)
-                yield _rows(lang, hashes[at[first][:, None] + np.arange(length)], keys, [None] * len(keys), counts)
+                _, first, counts = np.unique(_keys(hashes, length)[at], return_index=True, return_counts=True)
+                yield _rows(lang, hashes[at[first][:, None] + np.arange(length)], [None] * len(counts), counts)
 
 
-def _bit_filter(phrases: DataFrame) -> np.ndarray | None:
+def _keyed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The keys of phrases of ``length`` words."""
+    for batch in batches:
+        words = batch.column("words").flatten().to_numpy().view(np.uint64).reshape(-1, length)
+        # Runs across two phrases are left out.
+        yield pa.record_batch([pa.array(_keys(words.ravel(), length)[::length].view(np.int64))], names=["key"])
+
+
+def _bit_filter(phrases: DataFrame, length: int) -> np.ndarray | None:
     """The keys of ``phrases`` as set bits of at most MOST_BITS; None without phrases."""
     count = phrases.count()
     if not count:
         return None
     size = min(MOST_BITS, 1 << max(12, (BITS_EACH * count).bit_length()))
-    spots = phrases.selectExpr(f"(key & {size - 1}L) div 64 AS place", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
+    spots = map_batches(phrases.select("words"), partial(_keyed, length=length), "key long").selectExpr(f"(key & {size - 1}L) div 64 AS place", "shiftleft(1L, CAST(key & 63 AS INT)) AS bit")
     spots = spots.groupBy("place").agg(F.expr("bit_or(bit) AS bits")).toPandas()
     bits = np.zeros(size // 64, np.uint64)
     bits[spots["place"].to_numpy(np.int64)] = spots["bits"].to_numpy(np.int64).view(np.uint64)
@@ -110,17 +118,17 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tupl
     streams, bits = [], None
     for length in range(1, longest + 1):
         counted = map_batches(texts, partial(_counted, length=length, frequent=bits), _COUNTS)
-        counted = counted.groupBy("lang", "words", "key", "word").agg(F.sum("count").alias("count"))
+        counted = counted.groupBy("lang", "words", "word").agg(F.sum("count").alias("count"))
         total = f"{length} = 1 AND word IS NULL"
         stream = stage(spark, counted.where(f"count >= {least} OR {total}"), "phrase-counts")
         if length == 1:
             totals = stream.where(total).select("lang", F.col("count").alias("n"))
             stream = stream.where("word IS NOT NULL")
         streams.append(stream)
-        bits = _bit_filter(stream)
+        bits = _bit_filter(stream, length)
         if bits is None:
             break
-    return reduce(DataFrame.unionByName, streams).drop("key"), totals
+    return reduce(DataFrame.unionByName, streams), totals
 
 
 def _cuts(phrases: DataFrame) -> DataFrame:
