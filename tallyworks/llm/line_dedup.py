@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.key_filter import key_bits, marked
 from tallyworks.workspace import stage
 
 #: A line on more than this share of a site's pages is boilerplate,
@@ -32,46 +33,44 @@ _WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 _WORDS = f"IF(octet_length(line) > 1.2D * length(line), regexp_count(line, r'{_WORD}'), length(line) - length(replace(line, ' ', '')) + 1)"
 
 
-def _line_keys(text: str) -> str:
-    return f"transform(split({text}, '\\n'), line -> IF(trim(line) = '', NULL, xxhash64(trim(line))))"
+def page_lines(pages: DataFrame) -> DataFrame:
+    """The different lines of each page in ``pages`` (site, page, text), without spaces at their ends.
 
+    Returns site, page, text_key (hash of the text), size (characters of the text), key (hash of the
+    line), chars and words. Every page also has one row without a key.
+    """
+    split = "array_append(filter(array_distinct(transform(split(text, '\\n'), line -> trim(line))), line -> line <> ''), NULL)"
+    # Hash and length come before the lines are spread out, so they are taken once a page.
+    lines = pages.where("text IS NOT NULL").select("site", "page", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"), F.expr(split).alias("lines"))
+    lines = lines.select("site", "page", "text_key", "size", F.explode("lines").alias("line"))
+    lines = lines.selectExpr("site", "page", "text_key", "size", "IF(line IS NULL, NULL, xxhash64(line)) AS key", "length(line) AS chars", f"{_WORDS} AS words")
+    return lines.dropDuplicates(["page", "key"])
 
-def boilerplate_lines(pages: DataFrame, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
-    """The boilerplate of each site in ``pages`` (host, text): host and keys, an array of line hashes.
 
-    A host has at most as many such lines as its pages have on average, divided by ``share``.
-    """
-    spark = pages.sparkSession
-    lines = pages.select("host", F.xxhash64("text").alias("page"), F.explode(F.expr(f"array_distinct({_line_keys('text')})")).alias("key"))
-    lines = lines.where("key IS NOT NULL").distinct().groupBy("host", "key").agg(F.count("*").alias("pages"))
-    totals = pages.where("text IS NOT NULL").select("host", F.xxhash64("text").alias("page")).distinct().groupBy("host").agg(F.count("*").alias("total"))
-    frequent = lines.where(f"pages >= {least}").join(totals.withColumnRenamed("host", "site"), F.expr("host <=> site"))
-    frequent = frequent.where(f"pages > {share} * total").groupBy("host").agg(F.collect_list("key").alias("keys"))
-    return stage(spark, frequent, "boilerplate-lines")
+def boilerplate_lines(lines: DataFrame, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
+    """The lines (page, key) that the page's site has on more than ``share`` of its pages, and on ``least`` at least."""
+    counts = lines.where("key IS NOT NULL").groupBy("site", "key").agg(F.count("*").alias("pages")).where(f"pages >= {least}")
+    totals = lines.where("key IS NULL").groupBy("site").agg(F.count("*").alias("total"))
+    frequent = counts.join(totals, "site").where(f"pages > {share} * total").select("site", "key")
+    return lines.join(frequent, ["site", "key"]).select("page", "key")
 
 
-def repeated_passages(pages: DataFrame, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
-    """The long lines that each page repeats from another page of any site: page (hash of its text) and passages, an array of line hashes.
+def repeated_passages(lines: DataFrame, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
+    """The long lines (page, key) that a page repeats from a page of any site with another text.
 
-    Every such line is left out for one page, where it stays. Lines on fewer than ``least`` pages
-    are not counted between two pages that share over half of their text: those are copies of one
+    Every such line is left out for one text, where it stays. Lines on fewer than ``least`` texts
+    are not counted between two texts that share over half of their length: those are copies of one
     another as a whole, and without the lines in common they could not be recognized as such.
     """
-    spark = pages.sparkSession
-    split = F.expr("array_distinct(transform(split(text, '\\n'), line -> trim(line)))")
-    # Hash and length come before the lines are spread out, so they are taken once a page.
-    lines = pages.select(F.xxhash64("text").alias("page"), F.length("text").alias("size"), split.alias("lines"))
-    lines = lines.select("page", "size", F.explode("lines").alias("line"))
-    lines = lines.selectExpr("page", "size", "xxhash64(line) AS key", "length(line) AS chars", f"{_WORDS} AS words")
-    lines = stage(spark, lines.where(f"words > {SHORT_WORDS}").distinct(), "long-lines")
-    total = lines.select("page").distinct().count()
-    found = lines.groupBy("key").agg(F.count("*").alias("pages"), F.max("words").alias("words"), F.min(F.struct("page", "size")).alias("first"))
+    long = lines.where(f"words > {SHORT_WORDS}").select("text_key", "size", "key", "chars", "words").distinct()
+    total = long.select("text_key").distinct().count()
+    found = long.groupBy("key").agg(F.count("*").alias("pages"), F.max("words").alias("words"), F.min(F.struct("text_key", "size")).alias("first"))
     found = found.where(f"pages >= IF(words > {PASSAGE_WORDS}, 2, {least}) AND pages > {share * total} / pow(2, words - {SHORT_WORDS})")
-    shared = lines.join(found.select("key", "pages", "first"), "key").where("page <> first.page").groupBy("page", "size", "first")
+    shared = long.join(found.select("key", "pages", "first"), "key").where("text_key <> first.text_key").groupBy("text_key", "size", "first")
     shared = shared.agg(F.sum("chars").alias("common"), F.collect_list(F.struct("key", "pages")).alias("found"))
     counted = f"filter(found, x -> x.pages >= {least} OR common <= greatest(size, first.size) / 2).key"
-    passages = shared.select("page", F.explode(F.expr(counted)).alias("key")).groupBy("page").agg(F.collect_list("key").alias("passages"))
-    return stage(spark, passages, "repeated-passages")
+    passages = shared.select("text_key", F.explode(F.expr(counted)).alias("key"))
+    return lines.where("key IS NULL").select("page", "text_key").join(passages, "text_key").select("page", "key")
 
 
 def drop_boilerplate(docs: DataFrame, host: Column | str, share: float = MOST_PAGES, least: int = LEAST_PAGES) -> DataFrame:
@@ -83,15 +82,22 @@ def drop_boilerplate(docs: DataFrame, host: Column | str, share: float = MOST_PA
 
     Lines are equal if they are so but for spaces at their ends. Blank lines are never dropped.
     A null text stays null; a page of nothing but boilerplate keeps an empty text.
+
+    Only texts that lose lines are moved between tasks, and a few more.
     """
-    rows = docs.select(F.struct("*").alias("document"), (F.col(host) if isinstance(host, str) else host).alias("host"), F.col("text").cast("string").alias("text"))
-    found = boilerplate_lines(rows, share, least).withColumnRenamed("host", "site")
-    passages = repeated_passages(rows, share, least)
-    joined = rows.join(passages, F.xxhash64(rows["text"]) == passages["page"], "left").join(found, F.expr("host <=> site"), "left")
-    listed = " OR ".join(f"coalesce(array_contains({keys}, xxhash64(trim(line))), false)" for keys in ("keys", "passages"))
-    kept = f"filter(split(text, '\\n'), line -> NOT ({listed}))"
-    return joined.select(
+    spark = docs.sparkSession
+    site = F.xxhash64(F.col(host) if isinstance(host, str) else host)
+    rows = docs.select(F.struct("*").alias("document"), site.alias("site"), F.col("text").cast("string").alias("text"))
+    rows = rows.withColumn("page", F.xxhash64("site", "text"))
+    lines = stage(spark, page_lines(rows), "page-lines")
+    dropped = boilerplate_lines(lines, share, least).unionByName(repeated_passages(lines, share, least))
+    dropped = stage(spark, dropped.groupBy("page").agg(F.collect_set("key").alias("keys")), "dropped-lines")
+    rows = rows.withColumn("bits", key_bits(dropped.select(F.col("page").alias("key"))))
+    touched = rows.where(marked("page", "bits")).drop("bits").join(dropped, "page", "left")
+    kept = "filter(split(text, '\\n'), line -> NOT array_contains(keys, xxhash64(trim(line))))"
+    touched = touched.select(
         "document",
-        F.expr(f"IF(keys IS NULL AND passages IS NULL, text, array_join({kept}, '\\n'))").alias("text"),
-        F.expr(f"IF(text IS NULL OR keys IS NULL AND passages IS NULL, 0, size(split(text, '\\n')) - size({kept}))").alias("dropped_lines"),
+        F.expr(f"IF(keys IS NULL, text, array_join({kept}, '\\n'))").alias("text"),
+        F.expr(f"IF(keys IS NULL, 0, size(split(text, '\\n')) - size({kept}))").alias("dropped_lines"),
     )
+    return rows.where(f"NOT {marked('page', 'bits')}").select("document", "text", F.lit(0).alias("dropped_lines")).unionByName(touched)
