@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import map_batches
-from tallyworks.llm.packing import encoding
+from tallyworks.llm.packing import encode_plain, encoding
 
 MARKS = ("<turn>", "<says>", "</turn>")
 _PLAIN = re.compile(r"(?<!\\)(\\*+)(<turn>|<says>|</turn>|\Z)")
@@ -65,11 +65,10 @@ _TURNS = "conv_id long, turn long, ids array<int>, loss array<boolean>"
 
 
 def _formatted(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[pa.RecordBatch]:
-    enc = encoding(vocabulary)
     for batch in batches:
         roles, texts = (([x or "" for x in batch.column(c).to_pylist()]) for c in ("role", "text"))
-        segments = [(enc.encode_ordinary(escape(r)), enc.encode_ordinary(escape(t)), r == LEARNED_ROLE) for r, t in zip(roles, texts)]
-        ids, loss, ends = assemble(segments, enc.n_vocab)
+        segments = [(encode_plain(vocabulary, escape(r)), encode_plain(vocabulary, escape(t)), r == LEARNED_ROLE) for r, t in zip(roles, texts)]
+        ids, loss, ends = assemble(segments, encoding(vocabulary).n_vocab)
         offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
         lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (ids, loss)]
         yield pa.record_batch([batch.column("conv_id"), batch.column("turn"), *lists], names=["conv_id", "turn", "ids", "loss"])

@@ -12,7 +12,7 @@ from tallyworks.llm.collocations import collocations
 from tallyworks.llm.decontamination import contamination
 from tallyworks.llm.line_dedup import drop_boilerplate
 from tallyworks.llm.near_duplicates import near_duplicate_groups
-from tallyworks.llm.packing import pack, token_pieces
+from tallyworks.llm.packing import pack_texts
 from tallyworks.llm.quality import quality_scores
 from tallyworks.llm.secrets import scan_files
 from tallyworks.llm.sharding import mixture_shards
@@ -43,8 +43,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens; a row for each piece."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(_table(spark, folder, "documents"), vocabulary, keep_ids=False)
-    return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack_texts(_table(spark, folder, "documents"), vocabulary).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

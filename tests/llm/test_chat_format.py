@@ -44,6 +44,7 @@ def test_digests_of_what_was_said(spark):
         (3, 1, "assistant", "twice", ""),
         (3, 1, "assistant", "twice", ""),
         (None, 1, "user", "hello " * 100_000, ""),
+        (None, 2, "assistant", " " * 2_000_000 + "a", ""),
     ]
     found = {r.conv_id: r for r in conversation_digests(format_turns(spark.createDataFrame(turns, SCHEMA), VOCABULARY), VOCABULARY).collect()}
     assert set(found) == {1, 2, 3, None}

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tallyworks.llm.packing import Limits, pack, pack_group, token_pieces
+from tallyworks.llm.packing import Limits, pack, pack_group, pack_texts, token_pieces
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
@@ -40,6 +40,25 @@ def test_every_id_lies_in_one_piece(spark):
         assert sum(n for _, n in pieces) <= 256 and len(pieces) <= 20
 
 
+def test_very_long_runs_have_the_usual_ids(spark):
+    end = "<|endoftext|>"
+    texts = [run * 2_000_000 + "a b" for run in (" ", "\n", "!")] + ["word" + "\u00a0 " * 300_000 + end + " " * 150_000, " " * 150_000 + "\nx" + "\x1c" * 150_000 + "x" + " " * 150_000 + "\tx"]
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    packed = pack(token_pieces(spark.createDataFrame([(k, t, "", "") for k, t in enumerate(texts)], SCHEMA), VOCABULARY)).orderBy("doc_id", "start").collect()
+    for k, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(bytes(r.ids) for r in packed if r.doc_id == k), "<u4")
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
+def test_little_is_left_empty(spark):
+    rows = [(k, "word " * (k * 7919 % 900), "", "") for k in range(6000)]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    packed = pack_texts(docs, VOCABULARY)
+    assert sorted(map(tuple, packed.collect())) == sorted(map(tuple, pack(token_pieces(docs, VOCABULARY)).select(packed.columns).collect()))
+    used, sequences = packed.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert used / (2048 * sequences) > 0.99
+
+
 def test_no_documents(spark):
     assert pack(token_pieces(spark.createDataFrame([], SCHEMA), VOCABULARY)).count() == 0
 

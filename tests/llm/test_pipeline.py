@@ -59,3 +59,10 @@ def test_each_stage_takes_out_what_it_is_for(spark, folder):
         pieces = sorted((r.start, r.ids) for r in packed if r.doc_id == row.doc_id)
         found = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4").tolist()
         assert vocabulary.decode(found[:-1]) == (row.text or "")
+
+
+def test_no_documents(spark, folder, tmp_path):
+    for table in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    assert P.run(spark, str(tmp_path)).count() == 0
