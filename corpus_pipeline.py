@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.decontamination import WINDOW, benchmark_matches
+from tallyworks.llm.key_filter import key_bits, marked
 from tallyworks.llm.line_dedup import drop_boilerplate
 from tallyworks.llm.near_duplicates import near_duplicate_groups
-from tallyworks.llm.packing import pack, token_pieces
+from tallyworks.llm.packing import pack_texts
 from tallyworks.llm.toxicity import fit_scorer, toxicity
 from tallyworks.workspace import stage
 
@@ -27,9 +28,15 @@ MOST_TOXIC = 0.7
 
 
 def _without(spark: SparkSession, docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
-    """``docs`` without the rows whose hash of doc_id and text is a doc_key of ``dropped``."""
+    """``docs`` without the rows whose hash of doc_id and text is a doc_key of ``dropped``.
+
+    Texts that certainly stay are not moved.
+    """
     dropped = stage(spark, dropped.select("doc_key").distinct(), purpose)
-    return docs.join(dropped, F.xxhash64(docs["doc_id"], docs["text"]) == dropped["doc_key"], "left_anti")
+    marks = docs.select(F.struct("*").alias("document"), F.xxhash64("doc_id", "text").alias("doc_key"))
+    marks = marks.withColumn("bits", key_bits(dropped.select(F.col("doc_key").alias("key"))))
+    stay = marks.where(f"NOT {marked('doc_key', 'bits')}").select("document.*")
+    return stay.unionByName(marks.where(marked("doc_key", "bits")).drop("bits").join(dropped, "doc_key", "left_anti").select("document.*"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,7 +77,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs all documents into training sequences; a row for each piece, with its token ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(token_pieces(docs, vocabulary)).drop("loss_tokens")
+    return pack_texts(docs, vocabulary).drop("loss_tokens")
 
 
 STAGES = [
