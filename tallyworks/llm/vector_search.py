@@ -27,8 +27,8 @@ from tallyworks.workspace import stage
 PIVOTS = 32
 BLOCK_ROWS = 4096
 CHUNK = 256
-#: Longer vectors take no part, as their scores could exceed 64 bits.
-LONGEST = 2.0**31
+#: Scores beyond this count as it, so that they fit 64 bits.
+MOST = (1 << 63) - 1
 
 _BLOCK = "block long, ids binary, vectors binary, width int, distances binary"
 
@@ -71,7 +71,10 @@ def best_matches(query: np.ndarray, rows: np.ndarray, ids: np.ndarray, bounds: n
         now = order[start : start + CHUNK]
         if len(best) == k and bounds[now[0]] < best[-1]:
             break
-        best_ids, best = np.concatenate((best_ids, ids[now])), np.concatenate((best, rows[now] @ query))
+        scores = rows[now] @ query
+        if scores.dtype == object:
+            scores = np.array([max(-MOST, min(MOST, s)) for s in scores], np.int64)
+        best_ids, best = np.concatenate((best_ids, ids[now])), np.concatenate((best, scores))
         top = np.lexsort((best_ids, -best))[:k]
         best_ids, best = best_ids[top], best[top]
     return best_ids, best
@@ -87,6 +90,8 @@ def _searched(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBa
             vectors, queries = np.ascontiguousarray(vectors[:, :width]), queries[:, :width]
             if norms.max() * query_norms.max() < 2.0**104:  # products and sums are exact as doubles
                 vectors, queries = vectors.astype(float), queries.astype(float)
+            elif norms.max() * query_norms.max() >= 2.0**124:  # 64 bits may not do
+                vectors, queries = vectors.astype(object), queries.astype(object)
             found = []
             for query_id, query, square, far in zip(query_ids, queries, query_norms, query_distances):
                 apart = np.zeros(len(ids))
@@ -114,12 +119,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots:
     Returns query_id, rank (from 1), id and score. A row with the query's own id is no
     candidate. Ties go to smaller ids; of repeated rows with one id each takes a rank.
 
-    Rows with a null id, a null or empty vector, or a null component take no part, nor do
-    vectors of length 2^31 or more. Shorter vectors count as filled up with zeros. A query with fewer
-    candidates gets them all, one with none no row.
+    Rows with a null id, a null vector or a null component take no part. Shorter vectors count as
+    filled up with zeros. Scores are exact; those beyond 64 bits count as 2^63 - 1 (or its
+    negative). A query with fewer candidates gets them all, one with none no row.
     """
     spark = vectors.sparkSession
-    fit = f"id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL) AND aggregate(vector, 0D, (s, x) -> s + CAST(x AS DOUBLE) * x) < {LONGEST**2!r}D"
+    fit = "id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
     rows, asked = (t.select(F.col("id").cast("long"), F.col("vector").cast("array<bigint>")).where(fit) for t in (vectors, queries))
     chosen = [r[0] for r in rows.orderBy(F.xxhash64("vector"), "id").limit(pivots).select("vector").collect()]
     width = max(map(len, chosen), default=1)

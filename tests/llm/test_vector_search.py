@@ -9,10 +9,10 @@ SCHEMA = "id long, vector array<bigint>, score long, block string"
 
 
 def searched(rows, queries, k):
-    fit = [(i, v) for i, v, *_ in rows if i is not None and v and None not in v and sum(x * x for x in v) < 2**62]
+    fit = [(i, v) for i, v, *_ in rows if i is not None and v is not None and None not in v]
     out = []
     for q, vector, *_ in (r for r in fit_queries(queries, fit)):
-        scores = sorted((-sum(a * b for a, b in zip(vector, v)), i) for i, v in fit if i != q)
+        scores = sorted((-max(-V.MOST, min(V.MOST, sum(a * b for a, b in zip(vector, v)))), i) for i, v in fit if i != q)
         out += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores[:k])]
     return sorted(out)
 
@@ -27,7 +27,7 @@ def test_best_scores_equal_those_of_all_pairs(spark, monkeypatch, block_rows):
     rng = np.random.default_rng(4)
     rows = [(k, v.tolist(), 1, "clash") for k, v in enumerate(rng.integers(-300, 300, (150, 12)))]
     rows += [(200 + k, v.tolist(), 1, "") for k, v in enumerate(rng.integers(-1, 2, (60, 12)))]  # many ties
-    rows += [(300, None, 1, ""), (301, [], 1, ""), (302, [1, None], 1, ""), (None, [1, 2], 1, ""), (303, [5, 5], 1, ""), (304, [2**40, 1], 1, ""), (305, [2**30, -(2**30), 3], 1, "")]
+    rows += [(300, None, 1, ""), (301, [], 1, ""), (302, [1, None], 1, ""), (None, [1, 2], 1, ""), (303, [5, 5], 1, ""), (304, [2**40, 1], 1, ""), (310, [2**33, 7], 1, ""), (315, [-(2**62), 2**62], 1, ""), (320, [], 1, ""), (305, [2**30, -(2**30), 3], 1, "")]
     table = spark.createDataFrame(rows, SCHEMA).repartition(4)
     queries = [i for i, *_ in rows if i is not None and i % 5 == 0]
     found = V.nearest_vectors(table, table.where("id % 5 = 0"), k=6)
