@@ -16,7 +16,7 @@ def log_archive_report(spark: SparkSession, path: str, schema: StructType) -> Da
     hour, request_count (rows with a log_id), error_count (status 400 and above),
     avg_response_time and client_count (distinct addresses), by hour.
     """
-    logs = read_csv_typed(spark, path, schema, multi_line=True)
+    logs = read_csv_typed(spark, path, schema)
     return (
         logs.groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour"))
         .agg(

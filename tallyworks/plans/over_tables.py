@@ -25,6 +25,7 @@ from tallyworks.operators import tables as T
 from tallyworks.plans import from_files, jobs, purchases, refresh, web
 from tallyworks.schemas import DATASETS, TABLE_NAMES
 from tallyworks.sinks.result_tables import ParquetResultTables
+from tallyworks.sources import backup
 from tallyworks.sources import store as ST
 from tallyworks.sources.tables import read_dataset, read_in_arrival_order, read_table, table_path
 from tallyworks.streaming import reports as R
@@ -493,6 +494,13 @@ def parse_uploaded_logs(spark: SparkSession, root: str) -> DataFrame:
     return ST.parse_dataset_files(dataset_files(spark, root), "logs")
 
 
+def restore_store_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Back both dataset stores up as one CSV file, then restore them from that file."""
+    path = f"{work_dir(spark, 'restore_store_backup')}/backup"
+    backup.back_up_store(dataset_files(spark, root), path)
+    return backup.restore_store(spark, path)
+
+
 def movie_report_from_files(spark: SparkSession, root: str) -> DataFrame:
     """The movie job over all stored movie files; returns the valid parsed rows."""
     out = work_dir(spark, "movie_report_from_files")

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.schemas import DATASETS, TABLE_NAMES, bind_by_name
 from tallyworks.sources.csv_text import typed_value
+from tallyworks.sources.quoted_csv import read_quoted_csv
 
 
 def table_path(root: str, table: str) -> str:
@@ -75,19 +76,22 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files at ``path``, grouped by their first line that isn't empty.
+def files_by_header(spark: SparkSession, path: str | list[str]) -> list[tuple[list[str], bool]]:
+    """The files at ``path``, grouped by their first line that isn't empty, and whether quoted fields have line breaks.
 
-    One pass over the text finds the header lines. Only file names come to the driver.
+    Only such fields leave a line with an odd number of quotes. One pass over the text tells
+    both. Only file names come to the driver.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = lines.select("value", F.input_file_name().alias("file"), place.alias("place")).where("value <> ''")
-    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
-    return [[unquote(f) for f in r["files"]] for r in headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()]
+    odd = F.expr("(length(value) - length(replace(value, '\"', ''))) % 2 = 1")
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"), F.max(odd).alias("broken"))
+    groups = headers.groupBy("header", "broken").agg(F.collect_list("file").alias("files")).collect()
+    return [([unquote(f) for f in r["files"]], r["broken"]) for r in groups]
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """CSV files read with a declared schema, columns bound by each file's own header.
 
     ``path`` is a file or a folder, with subfolders or compressed files as they come. Header
@@ -95,9 +99,13 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, multi_lin
     missing from a header are null and extra columns are dropped. Every field is read as text
     and converted by the rules of :func:`typed_value` (a value that is not valid for its type
     becomes null and the row is kept); no inference pass runs. An empty field is null, a
-    quoted empty text is an empty text.
+    quoted empty text is an empty text. Line breaks inside quotes belong to the value, and files
+    that have them are still read in parallel.
     """
-    parts = [_bound(read_csv_text(spark, files, multi_line, EMPTY_TEXT), schema) for files in files_by_header(spark, path)]
+    groups = files_by_header(spark, path)
+    parts = [_bound(read_csv_text(spark, files, empty=EMPTY_TEXT), schema) for files, broken in groups if not broken]
+    if quoted := [f for files, broken in groups if broken for f in files]:
+        parts += [_bound(table, schema) for table in read_quoted_csv(spark, quoted, EMPTY_TEXT)]
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
