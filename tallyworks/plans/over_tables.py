@@ -18,10 +18,12 @@ from tallyworks.operators import conform as K
 from tallyworks.operators import customers as B
 from tallyworks.operators import logs as L
 from tallyworks.operators import movies as M
+from tallyworks.operators import retention
 from tallyworks.operators import sales as S
 from tallyworks.operators import series as G
 from tallyworks.operators import sessions as U
 from tallyworks.operators import tables as T
+from tallyworks.operators import traffic
 from tallyworks.plans import from_files, jobs, purchases, refresh, web
 from tallyworks.schemas import DATASETS, TABLE_NAMES
 from tallyworks.sinks.result_tables import ParquetResultTables
@@ -387,6 +389,33 @@ def log_visits(spark: SparkSession, root: str) -> DataFrame:
     return B.log_visits(logs(spark, root))
 
 
+def route_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, errors and response times per API route, ids folded."""
+    return traffic.route_stats(logs(spark, root))
+
+
+def peak_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The most requests in progress at once, per endpoint and for the whole service."""
+    return traffic.peak_requests(logs(spark, root))
+
+
+def unusual_error_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Every endpoint's hours, those marked in which far more requests failed than the day before."""
+    return traffic.unusual_error_hours(logs(spark, root))
+
+
+def busiest_endpoints(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """The busiest endpoints of the last 1, 3 and 7 days, from daily summaries kept in ``summaries``."""
+    path = summaries or f"{work_dir(spark, 'busiest_endpoints')}/days"
+    traffic.summarize_endpoints(logs(spark, root), path)
+    return traffic.busiest_endpoints(spark.read.parquet(path))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each first week return in each later week."""
+    return retention.user_retention(sessions(spark, root))
+
+
 def clean_purchases_job(spark: SparkSession, root: str) -> DataFrame:
     """Usable purchases, each once, under their product's main name and category."""
     return purchases.clean_purchases_job(transactions(spark, root), work_dir(spark, "clean_purchases_job"))
