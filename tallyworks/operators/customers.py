@@ -88,15 +88,14 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
     total = baskets.agg(F.count("*")).scalar()
     first, second = (single.select(F.col("product").alias(f"product_{k}"), F.col("baskets").alias(f"baskets_{k}")) for k in "ab")
     joined = counted.join(first, "product_a").join(second, "product_b")
-    lift = F.col("basket_count") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
+    lift = F.col("basket_count").cast("double") * total / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return joined.select("product_a", "product_b", "basket_count", lift.alias("lift"))
 
 
-def recommend_products(transactions: DataFrame, n: int = 10, neighbours: int = 100) -> DataFrame:
+def recommend_products(transactions: DataFrame, n: int = 10) -> DataFrame:
     """``n`` products for every user that the user hasn't bought: user_id, rank, product_id, score.
 
-    A product scores by how often buyers of each of the user's products also bought it, over
-    the ``neighbours`` most frequent such products of each. Popular products score a little
+    A product scores by how often buyers of each of the user's products also bought it. Popular products score a little
     anyway, so everyone gets ``n`` of them, or all that are left.
     """
     bought = transactions.where("user_id IS NOT NULL AND product_id IS NOT NULL").select("user_id", "product_id").distinct()
@@ -105,9 +104,7 @@ def recommend_products(transactions: DataFrame, n: int = 10, neighbours: int = 1
     also = also.groupBy("product_id", "other").agg(F.count("*").alias("both"))
     # A product's own row in the pairs is the number of its buyers.
     buyers = also.where("product_id = other").select("product_id", F.col("both").alias("buyers"))
-    place = "row_number() OVER (PARTITION BY product_id ORDER BY both DESC, other)"
-    near = also.where("product_id <> other").withColumn("place", F.expr(place)).where(f"place <= {neighbours}")
-    near = near.join(buyers, "product_id").selectExpr("product_id", "other", "both / buyers AS share")
+    near = also.where("product_id <> other").join(buyers, "product_id").selectExpr("product_id", "other", "both / buyers AS share")
     liked = bought.join(near, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("share").alias("score"))
     # Of the size + n most popular products, n at least are new to someone who has bought size.
     most = baskets.agg(F.max(F.size("products"))).scalar()

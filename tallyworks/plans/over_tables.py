@@ -352,9 +352,12 @@ def read_result_table(spark: SparkSession, root: str) -> DataFrame:
     return tables.read(spark, "ecommerce_transactions_agg")
 
 
-def refresh_result_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Recompute the four published reports and replace their result tables in one commit."""
-    out = work_dir(spark, "refresh_result_tables")
+def refresh_result_tables(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """Recompute the four published reports and replace their result tables in one commit.
+
+    They lie in the folder ``published``, or in a new one if none is given.
+    """
+    out = published or work_dir(spark, "refresh_result_tables")
     reports = {
         "movies_metadata": M.movie_export(movies(spark, root)),
         "ecommerce_transactions_agg": S.product_summary(transactions(spark, root)),

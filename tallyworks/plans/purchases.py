@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sinks.files import write_parquet
 from tallyworks.workspace import stage
 
 
@@ -19,8 +20,8 @@ def clean_purchases_job(transactions: DataFrame, out: str) -> DataFrame:
 
     Rows equal in every column count once. Of these, rows without a transaction_id or amount
     are set aside as 'missing', and rows whose transaction_id another row has as 'conflict'.
-    Writes ``<out>/purchases`` and ``<out>/rejected`` (rows as they were, with reason) as
-    Parquet and returns the cleaned purchases.
+    Replaces ``<out>/purchases`` and ``<out>/rejected`` (rows as they were, with reason), both
+    Parquet, and returns the cleaned purchases. May run again after a stop.
     """
     spark = transactions.sparkSession
     kept = stage(spark, transactions.distinct(), "distinct-purchases")
@@ -28,11 +29,11 @@ def clean_purchases_job(transactions: DataFrame, out: str) -> DataFrame:
     reused = reused.select("transaction_id", F.lit(True).alias("reused"))
     reason = F.expr("CASE WHEN transaction_id IS NULL OR total_amount IS NULL OR isnan(total_amount) THEN 'missing' WHEN reused THEN 'conflict' END")
     judged = kept.join(reused, "transaction_id", "left").withColumn("reason", reason)
-    judged.where("reason IS NOT NULL").select(*transactions.columns, "reason").write.parquet(f"{out}/rejected")
+    write_parquet(judged.where("reason IS NOT NULL").select(*transactions.columns, "reason"), f"{out}/rejected")
     usable = judged.where("reason IS NULL").select(transactions.columns)
     for column in ("product_name", "category"):
         usable = usable.join(main_spellings(kept, column), "product_id", "left").withColumn(column, F.col(f"main_{column}"))
-    usable.select(transactions.columns).write.parquet(f"{out}/purchases")
+    write_parquet(usable.select(transactions.columns), f"{out}/purchases")
     return spark.read.parquet(f"{out}/purchases")
 
 

@@ -9,9 +9,11 @@ import pytest
 from conftest import rows_of
 
 from tallyworks.operators.conform import conform_checked
+from tallyworks.plans import over_tables as Q
+from tallyworks.plans.purchases import clean_purchases_job
 from tallyworks.plans.refresh import refresh_result_tables
 from tallyworks.sinks.files import write_csv
-from tallyworks.sinks.result_tables import ParquetResultTables
+from tallyworks.sinks.result_tables import ParquetResultTables, swap_rows
 
 HOURLY = "hour int, request_count long, error_count long, avg_response_time double"
 
@@ -72,3 +74,57 @@ def test_a_report_folder_is_replaced_after_a_killed_write(spark):
     os.unlink(os.path.join(out, "_SUCCESS"))
     write_csv(spark.range(4), out)
     assert spark.read.csv(out, header=True).count() == 4
+
+
+def test_a_refresh_runs_again_after_a_stop(spark, tables, odd, monkeypatch):
+    out = tables.root
+    monkeypatch.setattr(ParquetResultTables, "replace_together", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        Q.refresh_result_tables(spark, odd, out)
+    monkeypatch.undo()
+    first = rows_of(Q.refresh_result_tables(spark, odd, out).orderBy("result_table"))
+    assert rows_of(Q.refresh_result_tables(spark, odd, out).orderBy("result_table")) == first and len(first) == 4
+    assert ParquetResultTables(f"{out}/tables").read(spark, "user_behavior_agg").count() == next(r[1] for r in first if r[0] == "user_behavior_agg")
+
+
+def test_purchases_are_cleaned_again_into_the_same_folder(spark, odd, tmp_path):
+    bought = Q.transactions(spark, odd)
+    assert clean_purchases_job(bought, str(tmp_path)).count() == clean_purchases_job(bought, str(tmp_path)).count()
+
+
+def test_of_overlapping_commits_the_later_one_counts(spark, tables, monkeypatch):
+    tables.replace_table(spark.range(1), "first_table")
+    seen = tables._current(spark).collect()
+    # Both commits see the same earlier one.
+    monkeypatch.setattr(tables, "_current", lambda s: s.createDataFrame(seen, "table string, last struct<number: long, version: string>"))
+    for rows in range(2, 8):
+        tables.replace_table(spark.range(rows), "first_table")
+    monkeypatch.undo()
+    assert tables.read(spark, "first_table").count() == 7
+
+
+class Recorder:
+    """Stands for a database connection and its statements; notes what is asked of it."""
+
+    def __init__(self, fail=None):
+        self.fail, self.asked = fail, []
+
+    def createStatement(self):
+        return self
+
+    def executeUpdate(self, sql):
+        self.asked.append(sql.split(" ")[0])
+        if sql.startswith(self.fail or "-"):
+            raise ValueError("made up to fail")
+
+    def __getattr__(self, name):
+        return lambda *_: self.asked.append(name)
+
+
+def test_database_rows_are_swapped_in_one_transaction():
+    good, bad = Recorder(), Recorder("INSERT")
+    swap_rows(good, "first_table", "staging", ["a", "b"])
+    assert good.asked == ["setAutoCommit", "DELETE", "INSERT", "commit", "setAutoCommit", "DROP"]
+    with pytest.raises(ValueError, match="made up"):
+        swap_rows(bad, "first_table", "staging", ["a", "b"])
+    assert bad.asked == ["setAutoCommit", "DELETE", "INSERT", "rollback", "setAutoCommit", "DROP"]
