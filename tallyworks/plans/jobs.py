@@ -34,10 +34,10 @@ from tallyworks.operators import movies as M
 from tallyworks.operators import sales as S
 from tallyworks.operators import sessions as U
 from tallyworks.operators.tables import describe_result, preview
-from tallyworks.schemas import KIND_ALIASES
+from tallyworks.schemas import DATASETS, KIND_ALIASES, bind_by_name
 from tallyworks.sinks.files import write_csv
 from tallyworks.sinks.result_tables import JdbcResultTables, ParquetResultTables
-from tallyworks.sources.tables import is_parquet, read_input
+from tallyworks.sources.tables import is_parquet, read_csv_inferred, read_input
 from tallyworks.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -167,18 +167,21 @@ JOBS = {
 }
 
 
-def run_job(spark: SparkSession, kind: str, input_path: str, out: str, tables=None) -> JobResult:
+def run_job(spark: SparkSession, kind: str, input_path: str, out: str, tables=None, infer_types: bool = False) -> JobResult:
     """Read ``input_path`` as dataset ``kind`` (a command-line alias such as 'movie' or a
     registry name) and run that kind's job.
 
     A CSV input is parsed once and staged as Parquet under the checkpoint folder, so the
-    job's reports scan typed columns rather than re-reading text.
+    job's reports scan typed columns rather than re-reading text. With ``infer_types``, Spark
+    tells a CSV input's types from its data, for files whose numbers or times are written in
+    other forms than the registry's; what doesn't fit the registry's type is null.
     """
     kind = KIND_ALIASES.get(kind, kind)
     if kind not in JOBS:
         raise ValueError(f"unknown dataset kind: {kind!r}")
-    data = read_input(spark, input_path, kind)
-    if not is_parquet(spark, input_path):
+    csv = not is_parquet(spark, input_path)
+    data = bind_by_name(read_csv_inferred(spark, input_path), DATASETS[kind]) if csv and infer_types else read_input(spark, input_path, kind)
+    if csv:
         data = stage(spark, data, f"input-{kind}")
     return JOBS[kind](data, out, tables)
 
@@ -188,6 +191,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("kind", choices=sorted(KIND_ALIASES))
     p.add_argument("input")
     p.add_argument("output", nargs="?")
+    p.add_argument("--infer-types", action="store_true", help="tell a CSV input's types from its data")
     p.add_argument("--tables", help="folder of Parquet result tables")
     p.add_argument("--jdbc-url", help="JDBC URL of the result database")
     p.add_argument("--jdbc-user")
@@ -211,7 +215,7 @@ def run_cli(spark: SparkSession, argv: list[str]) -> JobResult:
         tables = JdbcResultTables(args.jdbc_url, props)
     elif args.tables:
         tables = ParquetResultTables(args.tables)
-    job = run_job(spark, args.kind, args.input, out, tables)
+    job = run_job(spark, args.kind, args.input, out, tables, args.infer_types)
     print(f"totals: {job.totals}")
     print(f"outputs: {job.outputs}")
     preview(job.result, 10).show(truncate=False)

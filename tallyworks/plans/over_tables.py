@@ -30,6 +30,7 @@ from tallyworks.sinks.result_tables import ParquetResultTables
 from tallyworks.sources import backup
 from tallyworks.sources import store as ST
 from tallyworks.sources.tables import read_dataset, read_in_arrival_order, read_table, table_path
+from tallyworks.streaming import bursts
 from tallyworks.streaming import reports as R
 from tallyworks.workspace import checkpoint_root, stage, work_dir
 
@@ -601,3 +602,9 @@ def windowed_error_stream(spark: SparkSession, root: str, progress: str | None =
     """Requests and errors per closed five-minute window, from a log stream."""
     out = progress or work_dir(spark, "windowed_error_stream")
     return R.windowed_error_stream(spark, _stream(spark, root, "logs"), f"{out}/windows", f"{out}/checkpoint")
+
+
+def error_bursts_stream(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """Bursts of failing requests by one client, from a log stream."""
+    out = progress or work_dir(spark, "error_bursts_stream")
+    return bursts.error_bursts_stream(spark, _stream(spark, root, "logs"), f"{out}/bursts", f"{out}/checkpoint")

@@ -132,6 +132,13 @@ def test_conform_sales_total_range(spark):
     assert float(r.total_sales) == 9999999999.99 and float(r.avg_price) == 2.68
 
 
+def test_types_can_be_inferred(spark, tmp_path):
+    """Made-up purchases whose times the registry's own form would not take."""
+    (tmp_path / "in.csv").write_text("product_id,TOTAL_AMOUNT,timestamp,transaction_id\n1,2.5,2026-01-02T03:04:05,7\n1,1e1,2026-01-02T03:04:06,8\n")
+    job = jobs.run_cli(spark, ["ecommerce", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--infer-types"])
+    assert [(r.product_id, r.total_sales, r.transaction_count) for r in job.result.collect()] == [(1, 12.5, 2)]
+
+
 def test_replacing_refuses_a_folder_with_other_files(spark):
     folder = fresh()
     with open(os.path.join(folder, "notes.txt"), "w") as f:
