@@ -65,20 +65,39 @@ def plain_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
+def resolved(target: Column, url: Column) -> Column:
+    """Where a link ``target`` on the page ``url`` leads, as a whole url; null if to no page of the web."""
+    target = F.regexp_replace(F.trim(target), "&(amp|#38|#x26);", "&")
+    site = F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"(?s)\A[^?#]*", 0)
+    folder = F.regexp_extract(path_of(url), r"(?s)\A(.*/)?", 0)
+    path = F.when(target.startswith("/"), target).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), target))
+    # Dots name the same folder and the one above it, but not in a query.
+    steps = F.split(F.regexp_extract(path, r"(?s)\A[^?#]*", 0), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.greatest(F.size(steps) - 1, F.lit(0))),
+        F.expr("CAST(array() AS ARRAY<STRING>)"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.array_append(done, step)),
+    )
+    below = F.concat(site, F.lit("/"), F.array_join(walked, "/"), F.regexp_extract(path, r"(?s)[?#].*\z", 0))
+    return (
+        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*:"), F.when(target.contains("://"), target))
+        .when((target == "") | target.startswith("#"), url)
+        .when(target.startswith("?"), F.concat(page, target))
+        .otherwise(below)
+    )
+
+
 def redirect_links(pages: DataFrame) -> DataFrame:
     """Links (url, target) that pages (url, html) state about their own address.
 
-    Targets without a scheme are taken from the page's own site.
+    Targets are resolved as a browser does: against the page's site, folder or path. A page's
+    ``base`` element isn't looked at.
     """
     url = F.col("url")
-    found = pages.where("url IS NOT NULL AND html IS NOT NULL").select(url, F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("target"))
-    site = F.regexp_extract(url, r"(?s)\A(.*?://[^/?#]*)", 1)
-    whole = (
-        F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(site, "target"))
-        .otherwise(F.col("target"))
-    )
-    return found.where("target <> ''").select("url", whole.alias("target")).where("contains(target, '://')").distinct()
+    found = pages.where("html IS NOT NULL AND contains(url, '://')").select(url, F.explode(F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))).alias("target"))
+    return found.where("target <> ''").select("url", resolved(F.col("target"), url).alias("target")).where("target IS NOT NULL").distinct()
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule]) -> DataFrame:

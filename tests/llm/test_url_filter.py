@@ -1,8 +1,11 @@
 """Url verdicts by rules and aliases. All urls are made up."""
 
+import random
+from urllib.parse import urljoin
+
 from pyspark.sql import functions as F
 
-from tallyworks.llm.url_filter import Rule, judge_urls, plain_address, redirect_links
+from tallyworks.llm.url_filter import Rule, judge_urls, plain_address, redirect_links, resolved
 
 RULES = (Rule("allow", "net", "/"), Rule("block", "bad.net", "/x"), Rule("block", "spam.com", "/"), Rule("allow", "spam.com", "/fine/"))
 PAGES = "page_id long, url string, html string, host string, address long"
@@ -70,3 +73,36 @@ def test_one_address_for_equivalent_urls(spark):
     urls = ["http://m.a.org:80/p.html?b=2&a=1&ref=z#x", "https://www.A.org/p/?a=1&b=2", "none"]
     found = spark.createDataFrame([(u,) for u in urls], "url string").select(plain_address(F.col("url"))).collect()
     assert [r[0] for r in found] == ["a.org/p?a=1&b=2"] * 2 + [None]
+
+
+def test_links_lead_where_browsers_go(spark):
+    pages = ["http://a.org", "http://a.org/", "http://a.org/x/y.html?q=/1#f", "https://a.org/x/y/"]
+    targets = ["page2.html", "?id=3", "?a=1&b=2", "/b/../c", "../d/./e", "../../../f?x=../y", "//b.org/g", "https://c.org/h", "i/", "."]
+    rows = [(p, t) for p in pages for t in targets]
+    found = spark.createDataFrame(rows, "url string, target string").select("url", "target", plain_address(resolved(F.col("target"), F.col("url"))).alias("x"))
+    wanted = spark.createDataFrame([(p, t, urljoin(p, t)) for p, t in rows], "url string, target string, whole string").select("url", "target", plain_address(F.col("whole")).alias("x"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+    odd = spark.createDataFrame([("mailto:a@b",), (" k.html?a=1&amp;b=2 ",), ("#top",)], "target string").select(resolved(F.col("target"), F.lit("http://a.org/x/y")))
+    assert [r[0] for r in odd.collect()] == [None, "http://a.org/x/k.html?a=1&b=2", "http://a.org/x/y"]
+
+
+def test_blocks_against_a_walk_over_all_links(spark):
+    rng = random.Random(6)
+    hosts = ["a.org", "b.org", "spam.com", "ok.net", "bad.net"]
+    urls = sorted({f"http://{rng.choice(hosts)}/{rng.choice('xyz')}{k}" for k in range(150)})
+    links = {u: rng.choice(urls) for u in rng.sample(urls, 90)}
+    rows = [(k, u, f'<p>{"long text " * (20_000 if k == 7 else 1)}<link rel=canonical href="{links[u]}">' if u in links else None) for k, u in enumerate(urls)]
+    near = {u: {u} for u in urls}
+    for a, b in links.items():
+        group = near[a] | near[b]
+        for u in group:
+            near[u] = group
+
+    def rule(u):
+        host, path = u[7:].split("/", 1)
+        fits = [r for r in RULES if (host == r.host or host.endswith("." + r.host)) and f"/{path}".startswith(r.path)]
+        return max(fits, key=lambda r: len(r.host + r.path)).verdict if fits else None
+
+    found = judged(spark, rows)
+    for k, u in enumerate(urls):
+        assert found[k].verdict == (rule(u) or ("block" if any(rule(v) == "block" for v in near[u]) else "allow"))
