@@ -92,31 +92,6 @@ def products_bought_together(transactions: DataFrame) -> DataFrame:
     return joined.select("product_a", "product_b", "basket_count", lift.alias("lift"))
 
 
-def recommend_products(transactions: DataFrame, n: int = 10) -> DataFrame:
-    """``n`` products for every user that the user hasn't bought: user_id, rank, product_id, score.
-
-    A product scores by how often buyers of each of the user's products also bought it. Popular products score a little
-    anyway, so everyone gets ``n`` of them, or all that are left.
-    """
-    bought = transactions.where("user_id IS NOT NULL AND product_id IS NOT NULL").select("user_id", "product_id").distinct()
-    baskets = bought.groupBy("user_id").agg(F.collect_list("product_id").alias("products"))
-    also = baskets.select(F.explode("products").alias("product_id"), "products").select("product_id", F.explode("products").alias("other"))
-    also = also.groupBy("product_id", "other").agg(F.count("*").alias("both"))
-    # A product's own row in the pairs is the number of its buyers.
-    buyers = also.where("product_id = other").select("product_id", F.col("both").alias("buyers"))
-    near = also.where("product_id <> other").join(buyers, "product_id").selectExpr("product_id", "other", "both / buyers AS share")
-    liked = bought.join(near, "product_id").groupBy("user_id", F.col("other").alias("product_id")).agg(F.sum("share").alias("score"))
-    # Of the size + n most popular products, n at least are new to someone who has bought size.
-    most = baskets.agg(F.max(F.size("products"))).scalar()
-    popular = buyers.agg(F.expr("transform(array_sort(collect_list(struct(-buyers AS b, product_id))), x -> struct(x.product_id, -x.b AS buyers))").alias("all"))
-    popular = popular.select(F.slice("all", F.lit(1), most + n)).scalar()
-    known = baskets.select("user_id", F.explode(F.slice(popular, F.lit(1), F.size("products") + n)).alias("top"))
-    known = known.selectExpr("user_id", "top.product_id", "top.buyers * 1e-9 AS score")
-    scored = liked.unionByName(known).groupBy("user_id", "product_id").agg(F.sum("score").alias("score")).join(bought, ["user_id", "product_id"], "left_anti")
-    ranked = scored.withColumn("rank", F.expr("row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id)"))
-    return ranked.where(f"rank <= {n}").select("user_id", "rank", "product_id", "score")
-
-
 def log_visits(logs: DataFrame) -> DataFrame:
     """Visits of each client: its requests without a pause of more than 30 minutes.
 

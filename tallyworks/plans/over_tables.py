@@ -16,10 +16,12 @@ from tallyworks.operators import arrivals as A
 from tallyworks.operators import checks as C
 from tallyworks.operators import conform as K
 from tallyworks.operators import customers as B
+from tallyworks.operators import demand
 from tallyworks.operators import logs as L
 from tallyworks.operators import movies as M
-from tallyworks.operators import retention
+from tallyworks.operators import recommendations, retention
 from tallyworks.operators import sales as S
+from tallyworks.operators import segments
 from tallyworks.operators import series as G
 from tallyworks.operators import sessions as U
 from tallyworks.operators import tables as T
@@ -30,7 +32,7 @@ from tallyworks.sinks.result_tables import ParquetResultTables
 from tallyworks.sources import backup
 from tallyworks.sources import store as ST
 from tallyworks.sources.tables import read_dataset, read_in_arrival_order, read_table, table_path
-from tallyworks.streaming import bursts
+from tallyworks.streaming import bursts, unsold
 from tallyworks.streaming import reports as R
 from tallyworks.workspace import checkpoint_root, stage, work_dir
 
@@ -385,7 +387,17 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_products(spark: SparkSession, root: str) -> DataFrame:
     """Ten products for every customer, from what buyers of the same products bought."""
-    return B.recommend_products(transactions(spark, root))
+    return recommendations.recommend_products(transactions(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they buy."""
+    return segments.customer_segments(transactions(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's expected sales on each day of the coming week."""
+    return demand.demand_forecast(transactions(spark, root))
 
 
 def log_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +437,15 @@ def clean_purchases_job(spark: SparkSession, root: str) -> DataFrame:
     return purchases.clean_purchases_job(transactions(spark, root), work_dir(spark, "clean_purchases_job"))
 
 
+def merge_purchase_files(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The purchases with all corrections and additions of the stored purchase files.
+
+    With the folder ``published`` of an earlier run, its result table is replaced.
+    """
+    out = published or work_dir(spark, "merge_purchase_files")
+    return purchases.merge_purchase_files(transactions(spark, root), dataset_files(spark, root), ParquetResultTables(f"{out}/tables"), f"{out}/rejected")
+
+
 def movie_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the per-film ratings report to its folder and result table."""
     out = work_dir(spark, "movie_ratings_job")
@@ -608,3 +629,10 @@ def error_bursts_stream(spark: SparkSession, root: str, progress: str | None = N
     """Bursts of failing requests by one client, from a log stream."""
     out = progress or work_dir(spark, "error_bursts_stream")
     return bursts.error_bursts_stream(spark, _stream(spark, root, "logs"), f"{out}/bursts", f"{out}/checkpoint")
+
+
+def unsold_sessions_stream(spark: SparkSession, root: str, progress: str | None = None, complete: bool = True) -> DataFrame:
+    """Sessions that no purchase follows within a day, from the session and purchase streams."""
+    out = progress or work_dir(spark, "unsold_sessions_stream")
+    streams = (_stream(spark, root, kind) for kind in ("sessions", "transactions"))
+    return unsold.unsold_sessions_stream(spark, *streams, f"{out}/rows", f"{out}/checkpoint", complete)

@@ -1,11 +1,15 @@
-"""Cleaning raw purchases before they are reported."""
+"""Cleaning raw purchases before they are reported, and merging corrections into them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.schemas import DATASETS, FILE_PREFIXES
 from tallyworks.sinks.files import write_parquet
+from tallyworks.sinks.result_tables import ParquetResultTables
+from tallyworks.sources.csv_text import parse_csv_column
+from tallyworks.sources.store import choose_copies
 from tallyworks.workspace import stage
 
 
@@ -37,6 +41,26 @@ def clean_purchases_job(transactions: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/purchases")
 
 
+def merge_purchase_files(purchases: DataFrame, files: DataFrame, tables: ParquetResultTables, rejected: str, table: str = "purchases") -> DataFrame:
+    """``purchases`` after the rows of all stored purchase files: known transactions replaced, new ones added.
+
+    Of several file rows for one transaction, the one of the latest file counts, then the one of the highest
+    file_id, then the last. It replaces all earlier rows of the transaction whole. File rows
+    without a transaction_id go to the folder ``rejected``. The result becomes ``table`` of
+    ``tables`` in one commit; until then, readers see the old table. A second run changes nothing.
+    """
+    spark = purchases.sparkSession
+    chosen = choose_copies(files.where(F.col("file_name").startswith(FILE_PREFIXES["transactions"])))
+    place = ("modified_at", "file_id", "line_number")
+    # CSV text is costly to parse, so its rows are written once and read three times.
+    rows = stage(spark, parse_csv_column(chosen, DATASETS["transactions"], keep=("store", "file_name", *place[:2])), "purchase-files")
+    write_parquet(rows.where("transaction_id IS NULL"), rejected)
+    latest = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").agg(F.max_by(F.struct(*purchases.columns), F.struct(*place)).alias("row"))
+    kept = purchases.join(latest.select("transaction_id"), "transaction_id", "left_anti").select(purchases.columns)
+    tables.replace_table(kept.unionByName(latest.select("row.*")), table)
+    return tables.read(spark, table)
+
+
 # Equivalent SQL (DuckDB) over a view named shop_transactions.
 CLEAN_PURCHASES_SQL = """
 WITH k AS (SELECT DISTINCT * FROM shop_transactions),

@@ -22,6 +22,7 @@ PURE_PLANS = [
     Q.hourly_endpoint_errors, Q.approx_response_percentiles, Q.request_line_series, Q.sql_over_views,
     Q.table_row_counts, Q.report_consistency_check, Q.late_arrivals, Q.dataset_inventory, Q.dataset_row_counts,
     Q.customer_activity, Q.purchase_attribution, Q.products_bought_together, Q.log_visits,
+    Q.customer_segments, Q.demand_forecast,
     Q.parse_uploaded_movies, Q.parse_uploaded_transactions, Q.parse_uploaded_sessions, Q.parse_uploaded_logs,
 ]
 

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from tallyworks.operators.customers import recommend_products
+from tallyworks.operators.recommendations import recommend_products
 from tallyworks.plans import over_tables as Q
 
 

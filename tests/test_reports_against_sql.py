@@ -13,6 +13,7 @@ from tallyworks.operators import customers as B
 from tallyworks.operators import logs as L
 from tallyworks.operators import movies as M
 from tallyworks.operators import sales as S
+from tallyworks.operators import segments
 from tallyworks.operators import series_sql as G
 from tallyworks.operators import sessions as U
 from tallyworks.operators import tables as T
@@ -61,6 +62,7 @@ CASES = {
     "customer_activity": (Q.customer_activity, B.CUSTOMER_ACTIVITY_SQL, False),
     "purchase_attribution": (Q.purchase_attribution, B.PURCHASE_ATTRIBUTION_SQL, False),
     "products_bought_together": (Q.products_bought_together, B.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
+    "customer_segments": (Q.customer_segments, segments.CUSTOMER_SEGMENTS_SQL, False),
     "log_visits": (Q.log_visits, B.LOG_VISITS_SQL, False),
     "clean_purchases_job": (Q.clean_purchases_job, P.CLEAN_PURCHASES_SQL, False),
     "movie_ratings_job": (Q.movie_ratings_job, M.MOVIE_RATINGS_SQL, True),
