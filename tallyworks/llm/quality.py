@@ -1,7 +1,8 @@
 """Document quality by co-training on two views.
 
-One classifier sees the text only, the other only what is known about the page. Both are naive
-Bayes over a few hundred discrete features, so a fit is a count over all documents. In each
+One classifier sees which character sequences are frequent in the text, the other what is known about
+the page and how it is set: its site, size, lines, capitals and symbols. Both are naive Bayes over
+a few thousand yes-or-no features, so a fit is a count over all documents. In each
 round, either teaches the other: documents without a label count for one view under the label
 of which the other is confident. In the end both views' log-odds are calibrated on labelled
 documents that took no part in the counts, and added up.
@@ -26,11 +27,17 @@ LEVELS = 16
 MEASURES = ("upper", "digits", "symbols", "spaces", "repeated", "distinct", "words", "line")
 #: Values of page columns are hashed to this many features.
 PAGE_FEATURES = 4096
-#: A view teaches the other where it is at least this sure, either way.
+#: A view teaches the other where it is at least this sure, and would be if both labels were equally frequent.
 CONFIDENT = 0.97
 BINS = 64
-
-_FEATURES = "doc_id long, quality int, part int, content array<int>, page array<int>"
+#: Sequences of three bytes are hashed to this many features, a power of two.
+GRAMS = 4096
+#: A sequence counts as frequent in a text from this multiple of the mean frequency on.
+FREQUENT = 16
+#: Longer texts are counted in pieces of this many bytes.
+PIECE = 1 << 20
+
+_FEATURES = "doc_id long, quality int, part int, content binary, page array<int>"
 _CHARACTERS = np.zeros((3, 256), bool)
 _CHARACTERS[0, 65:91] = True
 _CHARACTERS[1, 48:58] = True
@@ -54,19 +61,37 @@ def text_measures(texts: list[bytes]) -> np.ndarray:
     return np.clip(out, 0, 1)
 
 
+def frequent_grams(text: bytes) -> np.ndarray:
+    """For each feature, whether it is frequent in the text; in a short one, all that occur are."""
+    counts = np.zeros(GRAMS, np.int64)
+    for start in range(0, len(text) - 2, PIECE):
+        a = np.frombuffer(text[start : start + PIECE + 2], np.uint8).astype(np.uint32)
+        mixed = (a[:-2] << 16 | a[1:-1] << 8 | a[2:]) * np.uint32(2654435769)
+        counts += np.bincount(mixed >> np.uint32(20), minlength=GRAMS)
+    return counts * GRAMS > counts.sum() * FREQUENT
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shares = text_measures([t or b"" for t in batch.column("text").to_pylist()])
-        levels = np.minimum(LEVELS - 1, (np.sqrt(shares) * LEVELS).astype(np.int32)) + LEVELS * np.arange(len(MEASURES), dtype=np.int32)
-        content = pa.array(list(levels), pa.list_(pa.int32()))
-        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "quality", "part")), content, batch.column("page")], names=[f.split()[0] for f in _FEATURES.split(", ")])
+        texts = [t or b"" for t in batch.column("text").to_pylist()]
+        content = pa.array([np.packbits(frequent_grams(t)).tobytes() for t in texts], pa.binary())
+        levels = np.minimum(LEVELS - 1, (np.sqrt(text_measures(texts)) * LEVELS).astype(np.int32))
+        levels += PAGE_FEATURES + LEVELS * np.arange(len(MEASURES), dtype=np.int32)
+        known = batch.column("page").flatten().to_numpy().reshape(len(texts), -1) if texts else levels[:, :0]
+        page = pa.array(list(np.hstack((known, levels))), pa.list_(pa.int32()))
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "quality", "part")), content, page], names=[f.split()[0] for f in _FEATURES.split(", ")])
 
 
 def _log_odds(counts: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Naive Bayes log-odds of good quality; ``counts`` has documents by label and feature, then by label."""
-    table, totals = counts[:, :-1], counts[:, -1:]
-    weights = np.log((table[1] + 0.5) / (totals[1] + 1)) - np.log((table[0] + 0.5) / (totals[0] + 1))
-    return np.log((totals[1, 0] + 1) / (totals[0, 0] + 1)) + weights[features].sum(axis=1)
+    """Naive Bayes log-odds of good quality; ``counts`` has documents by label and feature, then by label.
+
+    A feature that no counted document has says nothing. As features depend on each other, their
+    sum is divided by the root of their number; the calibration does the rest.
+    """
+    table, totals = counts[:, :-1], counts[:, -1:] + 1
+    weights = np.log(table / totals + 1 / totals.sum())
+    evidence = features @ (weights[1] - weights[0]).astype(np.float32)
+    return np.log(totals[1, 0] / totals[0, 0]) + evidence / np.sqrt(np.maximum(1, features.sum(axis=1)))
 
 
 def _bin(odds: np.ndarray) -> np.ndarray:
@@ -89,20 +114,16 @@ class Views:
 
 
 def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("content", "page")]
-
-
-def _counts(view: int, labels: np.ndarray, features: np.ndarray, size: int) -> Iterator[tuple]:
-    for label in (0, 1):
-        own = features[labels == label]
-        found, n = np.unique(own, return_counts=True)
-        yield from zip([view] * len(found), [label] * len(found), found.tolist(), n.tolist())
-        if len(own):
-            yield view, label, size, len(own)
+    """Both views' features, a row of zeros and ones for each document."""
+    n = batch.num_rows
+    content = np.frombuffer(b"".join(batch.column("content").to_pylist()), np.uint8).reshape(n, -1)
+    page = np.zeros((n, _SIZES[1]), np.float32)
+    page[np.arange(n)[:, None], batch.column("page").flatten().to_numpy().reshape(n, -1)] = 1
+    return [np.unpackbits(content, axis=1).astype(np.float32), page]
 
 
 _COUNTED = "view int, label int, feature int, n long"
-_SIZES = (LEVELS * len(MEASURES), PAGE_FEATURES)
+_SIZES = (GRAMS, PAGE_FEATURES + LEVELS * len(MEASURES))
 
 
 def _rows(found: list[tuple]) -> pa.RecordBatch:
@@ -113,6 +134,7 @@ def _rows(found: list[tuple]) -> pa.RecordBatch:
 def _taught(batches: Iterator[pa.RecordBatch], views: Views) -> Iterator[pa.RecordBatch]:
     """Feature counts by label, with the other view's confident opinions as labels."""
     sure = np.log(CONFIDENT / (1 - CONFIDENT))
+    counts = [np.zeros((2, size + 1), np.int64) for size in _SIZES]
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -121,9 +143,14 @@ def _taught(batches: Iterator[pa.RecordBatch], views: Views) -> Iterator[pa.Reco
         learns = batch.column("part").to_numpy() > 0
         labels = [np.where(learns, known, -1)] * 2
         if views.counts is not None:
-            opinions = [np.where(o >= sure, 1, np.where(o <= -sure, 0, -1)) for o in views.calibrated(features)]
+            good, bad = sure + max(0.0, views.prior), min(0.0, views.prior) - sure
+            opinions = [np.where(o >= good, 1, np.where(o <= bad, 0, -1)) for o in views.calibrated(features)]
             labels = [np.where(known >= 0, own, other) for own, other in zip(labels, opinions[::-1])]
-        yield _rows([row for k in (0, 1) for row in _counts(k, labels[k], features[k], _SIZES[k])])
+        for own, seen, count in zip(labels, features, counts):
+            for label in (0, 1):
+                count[label, :-1] += seen[own == label].sum(axis=0).astype(np.int64)
+                count[label, -1] += np.count_nonzero(own == label)
+    yield _rows([(k, *map(int, place), int(count[tuple(place)])) for k, count in enumerate(counts) for place in np.argwhere(count)])
 
 
 def _held(batches: Iterator[pa.RecordBatch], views: Views) -> Iterator[pa.RecordBatch]:
@@ -180,7 +207,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, page_columns: list[Column
 
     All labelled documents count, three in four for the fits and the rest for calibration, and
     all others as far as a view is confident. Null texts count as empty, null page values are
-    a value of their own. Without any labels, all scores are one half.
+    a value of their own. Texts of any length are seen whole. Without any labels, all scores are one half.
     """
     spark = docs.sparkSession
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").cast("int").alias("quality"))

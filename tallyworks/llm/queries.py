@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.clusters import cluster_vectors
@@ -97,10 +97,14 @@ def site_lines(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("document.doc_id", "document.source", "text", "dropped_lines")
 
 
+def page_facts() -> list[Column]:
+    """What is known about a page: its language, source and length."""
+    return [F.col("lang"), F.col("source"), F.floor(F.log2(F.greatest(F.col("n_chars"), F.lit(1)).cast("double")))]
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document, from its text and from its language, source and length."""
-    page = [F.col("lang"), F.col("source"), F.floor(F.log2(F.greatest(F.col("n_chars"), F.lit(1)).cast("double")))]
-    scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), page)
+    """Quality of every document, from its text and from its page."""
+    scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"), page_facts())
     return scored.withColumn("keep", F.col("score") >= 0.5)
 
 

@@ -1,10 +1,14 @@
-"""Quality scores on held-out documents. All texts are made up."""
+"""Quality scores on held-out documents. Texts that are written here are made up."""
 
 import random
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tallyworks.llm.quality import quality_scores
+from tallyworks.llm import quality
+from tallyworks.llm.queries import page_facts
+from tallyworks.llm.quality import frequent_grams, quality_scores
 
 SCHEMA = "doc_id long, text string, site string, score double"
 
@@ -33,3 +37,26 @@ def test_no_labels_and_no_documents(spark):
     docs, none = spark.createDataFrame([(1, "a b", "s", 0.0)], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     assert quality_scores(docs, none, [F.col("site")]).first().score == 0.5
     assert quality_scores(docs.where("doc_id > 1"), none, [F.col("site")]).count() == 0
+
+
+def test_each_view_learns_and_teaches(spark, sf001):
+    """Labels of every third document are held out; each view must beat calling all documents good."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    truth = {r.doc_id: r.quality for r in labels.where("doc_id % 3 = 0 AND quality IN (0, 1)").collect()}
+    found = quality_scores(docs, labels.where("doc_id % 3 <> 0"), page_facts()).collect()
+    bad = sum(not q for q in truth.values())
+    for view in ("content_score", "page_score", "score"):
+        wrong = sum((r[view] >= 0.5) != bool(truth[r.doc_id]) for r in found if r.doc_id in truth)
+        assert wrong <= bad / 4, (view, wrong, bad)
+    known = {r.doc_id for r in labels.collect()}
+    for view in ("content_score", "page_score"):
+        sure = Counter(r[view] >= 0.5 for r in found if r.doc_id not in known and not 1 - quality.CONFIDENT < r[view] < quality.CONFIDENT)
+        assert sure[True] and sure[False], (view, sure)
+
+
+def test_grams_of_texts_in_pieces(monkeypatch):
+    text = bytes(np.random.default_rng(3).integers(97, 110, 5000, np.uint8))
+    whole = frequent_grams(text)
+    monkeypatch.setattr(quality, "PIECE", 7)
+    assert (frequent_grams(text) == whole).all() and 0 < whole.sum() < 4096
+    assert not frequent_grams(b"").any() and not frequent_grams(b"ab").any() and frequent_grams(b"abc").sum() == 1
