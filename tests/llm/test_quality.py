@@ -55,7 +55,7 @@ def test_each_view_learns_and_teaches(spark, sf001):
 
 
 def test_grams_of_texts_in_pieces(monkeypatch):
-    text = bytes(np.random.default_rng(3).integers(97, 110, 5000, np.uint8))
+    text = bytes(96 + np.random.default_rng(3).geometric(0.4, 5000).astype(np.uint8))  # some letters are frequent
     whole = frequent_grams(text)
     monkeypatch.setattr(quality, "PIECE", 7)
     assert (frequent_grams(text) == whole).all() and 0 < whole.sum() < 4096
