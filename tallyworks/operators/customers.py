@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 VISIT_GAP = "INTERVAL 30 MINUTES"
 
+#: So many events are put in order by one task.
+ROWS_PER_TASK = 500_000
+
 
 def customer_activity(sessions: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per user_id in either table: session_count, total_page_views, purchase_count,
@@ -57,16 +60,23 @@ def purchase_attribution(transactions: DataFrame, sessions: DataFrame) -> DataFr
 
     Of sessions at one time the highest session_id counts, then the first device_type, then
     the first browser, nulls last. Purchases without such a session form one row.
+
+    A user's day is folded to a row for each device and browser before the days are put in
+    order. Tasks get more numerous as the tables grow, not larger.
     """
-    best = F.expr("min(struct(~session_id AS id, device_type IS NULL AS a, device_type, browser IS NULL AS b, browser)) AS session")
-    opened = sessions.where("user_id IS NOT NULL").groupBy("user_id", "timestamp").agg(best)
-    opened = opened.select("user_id", "timestamp", F.struct("session.device_type", "session.browser").alias("session"))
-    bought = transactions.groupBy("user_id", "timestamp").agg(F.count("*").alias("purchases"), F.sum("total_amount").alias("sales"))
-    events = bought.where("user_id IS NOT NULL").unionByName(opened, allowMissingColumns=True)
-    events = events.selectExpr("*", "to_date(timestamp) AS day", "IF(session IS NULL, 1, 0) AS buys")
-    linked = carried_forward(events, "user_id", "session", "timestamp, buys").where("buys = 1")
-    linked = linked.select("session", "purchases", "sales").unionByName(bought.where("user_id IS NULL").select("purchases", "sales"), allowMissingColumns=True)
-    return linked.groupBy(F.col("session").isNotNull().alias("attributed"), "session.device_type", "session.browser").agg(
+    tasks = (transactions.count() + sessions.count()) // ROWS_PER_TASK + 1
+    opened = sessions.where("user_id IS NOT NULL AND timestamp IS NOT NULL").selectExpr("user_id", "timestamp", "0 AS buys", "session_id", "struct(device_type, browser) AS session")
+    bought = transactions.where("user_id IS NOT NULL").selectExpr("user_id", "timestamp", "1 AS buys", "total_amount")
+    events = bought.unionByName(opened, allowMissingColumns=True).withColumn("day", F.to_date("timestamp")).repartition(tasks, "user_id", "day")
+    # At one time the best session comes last, and purchases after it.
+    order = "timestamp, buys, session_id, session.device_type DESC NULLS FIRST, session.browser DESC NULLS FIRST"
+    within = f"OVER (PARTITION BY user_id, day ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    events = events.selectExpr("user_id", "day", "buys", "total_amount", f"last_value(session) IGNORE NULLS {within} AS session", f"row_number() {within} AS place")
+    days = events.groupBy("user_id", "day", "session").agg(F.max("place").alias("place"), F.sum("buys").alias("purchases"), F.sum("total_amount").alias("sales"))
+    latest = "last_value(session) IGNORE NULLS OVER (PARTITION BY user_id ORDER BY day, place ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session"
+    linked = days.repartition(tasks, "user_id").selectExpr(latest, "purchases", "sales").where("purchases > 0")
+    unknown = transactions.where("user_id IS NULL").agg(F.count("*").alias("purchases"), F.sum("total_amount").alias("sales")).where("purchases > 0")
+    return linked.unionByName(unknown, allowMissingColumns=True).groupBy(F.col("session").isNotNull().alias("attributed"), "session.device_type", "session.browser").agg(
         F.sum("purchases").alias("purchase_count"), F.sum("sales").alias("total_sales")
     )
 
