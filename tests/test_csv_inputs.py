@@ -12,7 +12,7 @@ from conftest import rows_of
 
 from tallyworks.schemas import DATASETS
 from tallyworks.sources.csv_text import parse_csv_column
-from tallyworks.sources.tables import read_input
+from tallyworks.sources.tables import file_headers, read_input
 
 
 @pytest.fixture
@@ -47,3 +47,13 @@ def test_one_compressed_file(spark, folder):
 def test_parquet_under_any_folder_name(spark, folder):
     spark.range(3).selectExpr("id", "'t' AS title").write.parquet(f"{folder}/films")
     assert read_input(spark, f"{folder}/films", "movies").count() == 3
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, folder):
+    for name, text in (("a", "\n\nid,title\n1,x\n"), ("b", 'id,title\n2,"y\nz"\n'), ("c", "title,id\nx,1\n")):
+        with open(f"{folder}/{name}.csv", "w") as f:
+            f.write(text)
+    headers = file_headers(spark, folder)
+    a, b, c = headers.orderBy("file").collect()
+    assert a.header == b.header != c.header and [r.broken for r in (a, b, c)] == [False, True, False]
+    assert "Sort" not in headers._jdf.queryExecution().executedPlan().toString()
