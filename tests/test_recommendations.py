@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import recommendations
 from tallyworks.operators.recommendations import recommend_products
 from tallyworks.plans import over_tables as Q
 
@@ -38,3 +40,13 @@ def test_few_products_and_repeats(spark):
     rows = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (1, 12), (2, 10), (3, 12), (None, 10)], "user_id long, product_id long")
     found = {(r.user_id, r.product_id) for r in recommend_products(rows).collect()}
     assert found == {(2, 11), (2, 12), (3, 10), (3, 11)}
+
+
+def test_blocks_of_users_and_products(spark, monkeypatch):
+    """Made-up purchases: small blocks give what one large block gives."""
+    rows = spark.createDataFrame([(u, p) for u in range(9) for p in range(12) if (u * p + u) % 4 < 2], "user_id long, product_id long")
+    whole = {(r.user_id, r.rank): r.score for r in recommend_products(rows, 3).collect()}
+    monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", 4)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 5)
+    parts = {(r.user_id, r.rank): r.score for r in recommend_products(rows, 3).collect()}
+    assert parts == pytest.approx(whole, abs=1e-5)
