peak_requests: read the log once and move narrow rows

Symptom: peak_requests moved 516 MB between tasks for 30 MB of log, and scanned the log twice.
Evidence: equal rows were looked for with whole user agents, once for the endpoints and again for the total (138 MB each time), and every start and end was then moved two or three times more.
Fix: the user agent is moved as a 64-bit hash, each request goes once to the minutes it starts and ends in, and both kinds of peak are swept there; the number of tasks follows the number of requests.
Effect: at 1 GB of input CPU 784 -> 495 s, shuffle 4.87 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.31 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 268 MB; at 6 GB of input CPU 3765 -> 1918 s, shuffle 30.04 -> 7.73 GB, spill 17.56 -> 0.00 GB, read 3.70 -> 1.85 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 885 -> 604 MB; with hot keys, at 1 GB of input CPU 748 -> 447 s, shuffle 4.82 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.30 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -12,6 +12,12 @@ from tallyworks.workspace import stage
 #: More different parts than this after one route are values, such as ids, and not names.
 MOST_NAMES = 20
 
+#: Requests in progress are counted in blocks of so many microseconds.
+BLOCK = 60_000_000
+
+#: About so many requests are swept by one task, each as four changes.
+REQUESTS_PER_TASK = 100_000
+
 
 def routes(paths: DataFrame, most_names: int = MOST_NAMES) -> DataFrame:
     """The route of every path in ``paths`` (parts: array of strings): parts and route.
@@ -74,18 +80,23 @@ def peak_requests(logs: DataFrame) -> DataFrame:
     has passed; those without a positive one take no part, and equal rows are one request. The
     row without an endpoint is for all of them together.
 
-    Starts and ends are swept in blocks of a minute. A block passes on only its balance and its
-    own peak, so even the sum over all endpoints is never in one task.
+    Starts and ends are swept in blocks of a minute. A request is sent to the blocks it starts and
+    ends in, where it counts for its endpoint and for all of them. A block passes on only its
+    balance and its own peak, so even the sum over all endpoints is never in one task. Tasks get
+    more numerous as the log grows, not larger.
+
+    Of the user agent, by far the longest column, only a 64-bit hash is moved to find equal rows.
     """
+    tasks = logs.count() // REQUESTS_PER_TASK + 1
     epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     micros = f"CAST(1000000 * CAST(CAST(timestamp - {epoch} AS INTERVAL SECOND) AS DECIMAL(18, 6)) AS LONG)"
     # A century stands for ever.
     length = "CAST(round(1000000 * least(nanvl(response_time_seconds, 0D), 3.2e9)) AS LONG)"
-    asked = logs.distinct().where("response_time_seconds IS NOT NULL").selectExpr("endpoint", f"{micros} AS at", f"{length} AS length").where("length > 0")
-    events = asked.select("endpoint", F.expr("inline(array(named_struct('at', at, 'change', 1L), named_struct('at', at + length, 'change', -1L)))"))
-    events = events.groupBy("endpoint", "at").agg(F.sum("change").alias("change"))
-    every = events.groupBy("at").agg(F.sum("change").alias("change")).selectExpr("true AS total", "NULL AS endpoint", "at", "change")
-    events = events.selectExpr("false AS total", "endpoint", "at", "change").unionByName(every).withColumn("block", F.expr("at div 60000000"))
+    asked = logs.withColumn("user_agent", F.xxhash64("user_agent")).distinct().where("response_time_seconds IS NOT NULL")
+    asked = asked.selectExpr("endpoint", f"{micros} AS at", f"{length} AS length").where("length > 0")
+    asked = asked.withColumn("block", F.explode(F.expr(f"array_distinct(array(at div {BLOCK}, (at + length) div {BLOCK}))"))).repartition(tasks, "block")
+    events = asked.select("endpoint", "block", F.expr("inline(array(named_struct('at', at, 'change', 1L), named_struct('at', at + length, 'change', -1L)))")).where(f"at div {BLOCK} <=> block")
+    events = events.selectExpr("inline(array(named_struct('total', false, 'endpoint', endpoint), named_struct('total', true, 'endpoint', NULL)))", "block", "at", "change")
     within = Window.partitionBy("total", "endpoint", "block").orderBy("at")
     blocks = events.withColumn("level", F.sum("change").over(within)).groupBy("total", "endpoint", "block")
     blocks = blocks.agg(F.sum("change").alias("balance"), F.max(F.struct("level", F.expr("-at AS before"))).alias("peak"))
