log_visits: finish visits within the client's day

Symptom: log_visits moved 377 MB between tasks for 30 MB of log, and scanned the log three times.
Evidence: every request was joined with its client's days twice and then grouped twice more, though few visits cross midnight.
Fix: requests are moved once, to the task of their client's day, where most visits are finished; only days with a request near midnight are linked to the next one.
Effect: at 1 GB of input CPU 687 -> 501 s, shuffle 3.67 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.33 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 705 -> 772 MB; at 6 GB of input CPU 2561 -> 1948 s, shuffle 21.21 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.99 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 705 -> 872 MB; with hot keys, at 1 GB of input CPU 634 -> 523 s, shuffle 3.72 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.33 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 839 MB.

@@ -7,7 +7,7 @@ so spread over as many tasks as it has days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 VISIT_GAP = "INTERVAL 30 MINUTES"
@@ -107,23 +107,37 @@ def log_visits(logs: DataFrame) -> DataFrame:
 
     Returns ip_address, visit_start, visit_end, duration_seconds, request_count, error_count
     (status 400 and above) and endpoint_count (distinct).
+
+    Requests are moved once, to the task of their client's day. Only days with a request within
+    30 minutes of midnight are then put together with those beside them.
     """
-    # Requests of one client, second and endpoint are one row from here on.
-    hits = logs.groupBy("ip_address", "timestamp", "endpoint").agg(F.count("*").alias("requests"), F.count_if(F.col("status_code") >= 400).alias("errors"))
-    hits = hits.withColumn("day", F.to_date("timestamp"))
-    days = hits.groupBy("ip_address", "day").agg(F.max("timestamp").alias("latest"))
-    days = days.selectExpr("ip_address", "day", "lag(latest) OVER (PARTITION BY ip_address ORDER BY day) AS day_before")
-    previous = "coalesce(lag(timestamp) OVER (PARTITION BY ip_address, day ORDER BY timestamp, endpoint), day_before)"
-    opened = hits.join(days, ["ip_address", "day"]).withColumn("previous", F.expr(previous))
-    opened = opened.withColumn("visit_start", F.expr(f"IF(previous IS NULL OR timestamp > previous + {VISIT_GAP}, timestamp, NULL)"))
-    visits = carried_forward(opened.drop("previous", "day_before"), "ip_address", "visit_start", "timestamp, endpoint")
-    return visits.groupBy("ip_address", "visit_start").agg(
+    hits = logs.selectExpr("ip_address AS client", "to_date(timestamp) AS day", "timestamp", "endpoint", "status_code >= 400 AS failed")
+    hits = hits.where("client IS NOT NULL AND day IS NOT NULL").repartition("client", "day")
+    in_day = Window.partitionBy("client", "day").orderBy("timestamp")
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    hits = hits.withColumns({"previous": F.lag("timestamp").over(in_day), "first": F.min("timestamp").over(whole_day), "last": F.max("timestamp").over(whole_day)})
+    opened = F.expr(f"IF(timestamp <= previous + {VISIT_GAP}, NULL, timestamp)")
+    hits = hits.withColumn("opened", opened).withColumn("visit_start", F.last("opened", ignorenulls=True).over(in_day))
+
+    # A day without a request near midnight has only visits of its own.
+    near = f"(first < CAST(day AS TIMESTAMP_NTZ) + {VISIT_GAP} OR last >= CAST(date_add(day, 1) AS TIMESTAMP_NTZ) - {VISIT_GAP})"
+    days = hits.where(near).groupBy("client", "day", "first", "last").agg(F.max("visit_start").alias("latest"))
+    by_day = Window.partitionBy("client").orderBy("day")
+    days = days.withColumn("day_before", F.lag("last").over(by_day)).withColumn("goes_on", F.expr(f"coalesce(first <= day_before + {VISIT_GAP}, false)"))
+    # The visit that a day ends with began on an earlier one if it is the day's only visit and goes on from there.
+    days = days.withColumn("began", F.lag(F.expr("IF(goes_on AND latest = first, NULL, latest)")).over(by_day))
+    carried = carried_forward(days, "client", "began", "day").where("goes_on").select("client", "day", "began")
+    linked = hits.where(near).join(carried, ["client", "day"], "left").withColumn("visit_start", F.expr("IF(visit_start = first, coalesce(began, visit_start), visit_start)"))
+
+    totals = (
         F.max("timestamp").alias("visit_end"),
         F.expr("unix_timestamp(max(timestamp)) - unix_timestamp(visit_start) AS duration_seconds"),
-        F.sum("requests").alias("request_count"),
-        F.sum("errors").alias("error_count"),
+        F.count("*").alias("request_count"),
+        F.count_if("failed").alias("error_count"),
         F.count_distinct("endpoint").alias("endpoint_count"),
-    ).select("ip_address", "visit_start", "visit_end", "duration_seconds", "request_count", "error_count", "endpoint_count")
+    )
+    within = hits.where(f"NOT {near}").groupBy("client", "day", "visit_start").agg(*totals).drop("day")
+    return within.unionByName(linked.groupBy("client", "visit_start").agg(*totals)).withColumnRenamed("client", "ip_address")
 
 
 # Equivalent SQL (DuckDB) for the reports above.
